@@ -89,3 +89,30 @@ def add_suffix(c: ColumnOrName, suffix: str) -> Column:
 def normalized_status(c: ColumnOrName) -> Column:
     """Status text trimmed and lower-cased, so ``PAID`` and ``paid `` read as ``paid``."""
     return F.lower(F.trim(_col(c)))
+
+
+def truncate_ntz(ts: ColumnOrName, unit: str) -> Column:
+    """Truncate a wall-clock timestamp to its ``hour`` or ``day`` without any time zone.
+
+    ``date_trunc`` returns a zoned timestamp; building the result from its
+    fields keeps it a TIMESTAMP_NTZ whatever the session zone is.
+    """
+    t = _col(ts)
+    hour = F.hour(t) if unit == "hour" else F.lit(0)
+    if unit not in ("hour", "day"):
+        raise ValueError("unit must be hour or day")
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), hour, F.lit(0), F.lit(0))
+
+
+def week_start(ts: ColumnOrName) -> Column:
+    """The Monday that starts the week of a timestamp or date, as a DATE."""
+    d = F.to_date(_col(ts))
+    return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
+
+
+def all_present(names: list[str] | tuple[str, ...]) -> Column:
+    """True when none of the named columns is null."""
+    cond = F.lit(True)
+    for name in names:
+        cond = cond & F.col(name).isNotNull()
+    return cond
