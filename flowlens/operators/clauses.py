@@ -48,13 +48,13 @@ def _stop_join(tokens: DataFrame, stop_terms: DataFrame, term: str) -> DataFrame
 
 
 def filter_terms(tokens: DataFrame, stop_terms: DataFrame, token: str = "token", term: str = "term") -> DataFrame:
-    """Turn tokens into terms: strip a final ``'s``, drop stop words and pure numbers.
+    """Turn tokens into terms: strip a final ``'s``, drop stop words, pure numbers and empty terms.
 
     Repeated terms within a clause are all kept (unlike ``array_except``). The
     stop list is broadcast when its size is within ``BROADCAST_STOP_ROWS``.
     """
     stripped = tokens.withColumn(term, F.regexp_replace(F.lower(F.col(token)), "'s$", ""))
-    kept = stripped.where(~F.col(term).rlike("^[0-9]+$"))
+    kept = stripped.where((F.length(term) > 0) & ~F.col(term).rlike("^[0-9]+$"))
     return _stop_join(kept, stop_terms, term).drop(token)
 
 

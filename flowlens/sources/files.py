@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "﻿"
+NULL_TOKEN = "\u0000"  # stands for an unquoted empty CSV field while parsing
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -82,10 +83,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or a spreadsheet) with a declared schema.
 
     Column names come from ``schema``, so a byte-order mark on the first header
-    name never reaches the result.
+    name never reaches the result. An unquoted empty field reads as null and a
+    quoted one (``""``) as empty text: the parser hands unquoted empty fields
+    over as ``NULL_TOKEN``, which is then read as null.
     """
     return (
         spark.read.schema(schema)
+        .option("nullValue", NULL_TOKEN)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
