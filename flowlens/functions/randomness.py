@@ -21,7 +21,11 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def run_lengths(sorted_values: Column) -> Column:
-    """Lengths of the runs of equal neighbours in an already sorted array."""
+    """Lengths of the runs of equal neighbours in an already sorted array.
+
+    The array is bound once, so the neighbour tests read a computed array
+    instead of sorting it again for every position.
+    """
 
     def from_ends(ends: Column) -> Column:
         return F.transform(
@@ -37,7 +41,7 @@ def run_lengths(sorted_values: Column) -> Column:
         )
         return F.when(n == F.lit(0), F.array().cast("array<int>")).otherwise(last_of_run)
 
-    return let(ends_of(sorted_values), from_ends)
+    return let(sorted_values, lambda s: let(ends_of(s), from_ends))
 
 
 def entropy(c: ColumnOrName) -> Column:
