@@ -6,7 +6,7 @@ hand-labelling file and ties the labelling and training steps together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +40,29 @@ def clause_tokens(clauses: DataFrame, key: Sequence[str], text: str = "clause")
     ).withColumn("token_pos", F.col("token_pos").cast("int"))
 
 
+def segment_with(
+    clauses: DataFrame, key: Sequence[str], segmenter: Callable[[], Callable[[str], list[str]]],
+    text: str = "clause",
+) -> DataFrame:
+    """Tokens of each clause from a caller's word segmenter, one row per token with ``token_pos``.
+
+    ``segmenter`` runs once per task and returns the function that splits one
+    text, so a dictionary segmenter loads its dictionary once per task, not
+    once per row. Texts travel to Python in Arrow batches.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        split = segmenter()
+        for texts in batches:
+            yield texts.map(lambda t: None if t is None else [w for w in split(t) if w and not w.isspace()])
+
+    present = clauses.where(F.col(text).isNotNull())
+    return present.select(*key, F.posexplode(segment(F.col(text))).alias("token_pos", "token")).withColumn(
+        "token_pos", F.col("token_pos").cast("int")
+    )
+
+
 def _stop_join(tokens: DataFrame, stop_terms: DataFrame, term: str) -> DataFrame:
     stops = stop_terms.select(F.lower(F.col("term")).alias("_stop")).distinct()
     if stops.count() <= BROADCAST_STOP_ROWS:

@@ -18,15 +18,18 @@ to every task, so it scales with the clauses to be labelled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+import numpy as np
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, OneVsRest
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.functions.text import word_tokens
 
@@ -94,6 +97,24 @@ def embed(df: DataFrame, text: str, dim: int = 256, out: str = "embedding") -> D
     return vectors.withColumn(out, vector_to_array("_unit", "float32")).drop(TOKENS, "_tf", "_unit")
 
 
+def embed_with(
+    df: DataFrame, text: str, make_encoder: Callable[[], Callable[[np.ndarray], np.ndarray]], dim: int,
+    out: str = "embedding", batch_size: int = 256,
+) -> DataFrame:
+    """Vectors of ``text`` from a caller's encoder, such as a pretrained sentence model.
+
+    ``make_encoder`` runs once per Python worker and returns a function from a
+    batch of texts (a NumPy array of str) to a ``(batch, dim)`` float array.
+    Spark feeds it Arrow batches of ``batch_size`` rows, so a model is loaded
+    once and used for many rows. Null text gets a null vector.
+    """
+    encode = predict_batch_udf(
+        make_encoder, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size, input_tensor_shapes=[[]]
+    )
+    vectors = encode(F.coalesce(F.col(text), F.lit("")))
+    return df.withColumn(out, F.when(F.col(text).isNotNull() & (F.size(vectors) == dim), vectors))
+
+
 def linear_pipeline(label: str = "label", features: int = 1 << 14, max_iter: int = 30, reg: float = 0.01) -> Pipeline:
     """Hashed binary token features and a one-vs-rest linear support-vector classifier."""
     tf = HashingTF(inputCol=TOKENS, outputCol=FEATURES, numFeatures=features, binary=True)

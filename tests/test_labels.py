@@ -175,3 +175,28 @@ def test_collocations_score_adjacent_pairs(spark, sf_dir):
     df = L.project_collocations(spark, sf_dir)
     assert df.where("llr <= 10 OR pair_count < 2").count() == 0
     assert df.count() == df.select("project", "w1", "w2").distinct().count()
+
+
+def test_caller_encoder_and_segmenter_plug_in(spark):
+    import numpy as np
+
+    from flowlens.operators import clauses as CL
+
+    rows = [(1, 0, "环境不错"), (1, 1, "环境不错"), (2, 0, "too noisy"), (3, 0, None)]
+    df = spark.createDataFrame(rows, "comment_id long, clause_pos int, clause string")
+
+    def make_encoder():
+        # a stand-in encoder made up for the test: text length and count of spaces
+        def encode(texts):
+            return np.array([[len(t), t.count(" ")] + [0.0] * 14 for t in texts], dtype=np.float32)
+
+        return encode
+
+    vectors = {(r.comment_id, r.clause_pos): r.embedding for r in S.embed_with(df, "clause", make_encoder, 16).collect()}
+    assert vectors[(1, 0)] == vectors[(1, 1)] and vectors[(2, 0)][:2] == [9.0, 1.0]
+    assert vectors[(3, 0)] is None
+
+    tokens = CL.segment_with(df, KEY, lambda: str.split).collect()
+    assert sorted((r.comment_id, r.clause_pos, r.token_pos, r.token) for r in tokens) == [
+        (1, 0, 0, "环境不错"), (1, 1, 0, "环境不错"), (2, 0, 0, "too"), (2, 0, 1, "noisy"),
+    ]
