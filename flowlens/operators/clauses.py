@@ -82,15 +82,44 @@ def filter_terms(tokens: DataFrame, stop_terms: DataFrame, token: str = "token",
 
 
 def fold_plurals(counts: DataFrame, by: Sequence[str], term: str = "term", count: str = "term_count") -> DataFrame:
-    """Count a term ending in ``s`` as its singular when the singular also occurs in the group."""
-    singular = F.expr(f"substring({term}, 1, length({term}) - 1)")
-    vocab = counts.select(*by, F.col(term).alias("_single")).distinct()
-    candidates = counts.withColumn(
-        "_single", F.when(F.col(term).endswith("s") & (F.length(term) > 1), singular)
+    """Count a term ending in ``s`` as its singular when the singular also occurs in the group.
+
+    Each term speaks for itself and, when it ends in ``s``, offers its count to
+    the form without the ``s``. Grouping by that form shows whether the
+    singular exists; if so it takes the plural's count and the plural gets an
+    equal negative entry, which a second sum cancels. The counts are read once,
+    so the lineage behind them is computed once.
+    """
+    cnt = F.col(count).cast("long")
+    offers = F.array(
+        F.struct(F.col(term).alias("_k"), F.lit(True).alias("_self"), cnt.alias("_n")),
+        F.when(
+            F.col(term).endswith("s") & (F.length(term) > 1),
+            F.struct(
+                F.expr(f"substring({term}, 1, length({term}) - 1)").alias("_k"), F.lit(False).alias("_self"),
+                cnt.alias("_n"),
+            ),
+        ),
+    )
+    roles = counts.select(*by, F.explode(F.filter(offers, lambda o: o.isNotNull())).alias("_o")).select(
+        *by, "_o.*"
+    )
+    per_form = roles.groupBy(*by, "_k").agg(
+        F.sum(F.when(F.col("_self"), F.col("_n"))).alias("_own"),
+        F.sum(F.when(~F.col("_self"), F.col("_n"))).alias("_plural"),
+    )
+    has_both = F.col("_own").isNotNull() & F.col("_plural").isNotNull()
+    entries = F.array(
+        F.when(F.col("_own").isNotNull(), F.struct(
+            F.col("_k").alias(term), (F.col("_own") + F.coalesce(F.col("_plural"), F.lit(0))).alias(count)
+        )),
+        F.when(has_both, F.struct(F.concat(F.col("_k"), F.lit("s")).alias(term), (-F.col("_plural")).alias(count))),
+    )
+    settled = per_form.select(*by, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e")).select(
+        *by, "_e.*"
     )
-    folded = candidates.join(vocab, [*by, "_single"], "left_semi").select(*by, F.col("_single").alias(term), count)
-    unfolded = candidates.join(vocab, [*by, "_single"], "left_anti").select(*by, term, count)
-    return folded.unionByName(unfolded).groupBy(*by, term).agg(F.sum(count).alias(count))
+    totals = settled.groupBy(*by, term).agg(F.sum(count).alias(count))
+    return totals.where(F.col(count) > 0)
 
 
 def term_weights(terms: DataFrame, by: Sequence[str], term: str = "term", max_words: int = 200) -> DataFrame:

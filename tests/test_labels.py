@@ -200,3 +200,14 @@ def test_caller_encoder_and_segmenter_plug_in(spark):
     assert sorted((r.comment_id, r.clause_pos, r.token_pos, r.token) for r in tokens) == [
         (1, 0, 0, "环境不错"), (1, 1, 0, "环境不错"), (2, 0, 0, "too"), (2, 0, 1, "noisy"),
     ]
+
+
+def test_plural_folding_is_one_level(spark):
+    from flowlens.operators import clauses as CL
+
+    rows = [("p", "glas", 1), ("p", "glass", 2), ("p", "glasss", 3), ("p", "views", 4), ("q", "view", 5),
+            ("q", "s", 6), ("q", "views", 7)]
+    counts = spark.createDataFrame(rows, "project string, term string, term_count long")
+    got = {(r.project, r.term): r.term_count for r in CL.fold_plurals(counts, ["project"]).collect()}
+    # "views" folds only where "view" occurs in the same project; "s" never folds
+    assert got == {("p", "glas"): 3, ("p", "glass"): 3, ("p", "views"): 4, ("q", "view"): 12, ("q", "s"): 6}
