@@ -123,9 +123,10 @@ def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     """
     v = nan_to_null(value)
     values = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    # Scalar subqueries: computed once, then read as constants by every task.
-    lo = values.agg(F.min("v")).scalar()
-    hi = values.agg(F.max("v")).scalar()
+    # One aggregate gives both bounds; every task then reads them as constants.
+    bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    lo = F.lit(bounds["lo"]).cast("double")
+    hi = F.lit(bounds["hi"]).cast("double")
     w = (hi - lo) / F.lit(bins)
 
     def edge(b: Column) -> Column:

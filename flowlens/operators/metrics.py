@@ -55,12 +55,14 @@ def funnel(events: DataFrame, client: str, ts: str, event: str, steps: Sequence[
     """Clients reaching each ordered step; step k counts from the time step k-1 was reached.
 
     A client reaches step 1 at its earliest step-1 event and step k at its
-    earliest step-k event at or after it reached step k-1.
+    earliest step-k event at or after it reached step k-1. Each step's table
+    (one row per client) is checkpointed to the shared work folder, so step k
+    reads the events once and the stored step k-1, not the whole chain again.
     """
     timed = events.where(F.col(ts).isNotNull()).select(client, ts, event)
     reached = (
         timed.where(F.col(event) == steps[0]).groupBy(client).agg(F.min(ts).alias("_at"))
-    )
+    ).checkpoint()
     counts = [reached.agg(F.count(F.lit(1)).alias("clients")).select(F.lit(1).alias("step"), "clients")]
     for k, name in enumerate(steps[1:], start=2):
         step_events = timed.where(F.col(event) == name)
@@ -69,7 +71,7 @@ def funnel(events: DataFrame, client: str, ts: str, event: str, steps: Sequence[
             .where(F.col(ts) >= F.col("_prev"))
             .groupBy(client)
             .agg(F.min(ts).alias("_at"))
-        )
+        ).checkpoint()
         counts.append(reached.agg(F.count(F.lit(1)).alias("clients")).select(F.lit(k).alias("step"), "clients"))
     table = counts[0]
     for other in counts[1:]:

@@ -68,10 +68,13 @@ def hash_ranked_pick(
     """Flag exactly ``size(n)`` rows, the ones with the smallest seeded hash of ``key``.
 
     The hash orders rows as a random permutation that repeats for a seed and
-    ignores partitioning. The top bits of the hash cut the rows into ordered
-    buckets; a count per bucket (one small table) shows which buckets lie wholly
-    inside the pick and which single bucket straddles its edge. Only that
-    bucket's rows are ranked, so no step sorts or shuffles the whole table.
+    ignores partitioning; ``key`` must identify a row, and breaks hash ties.
+    The top bits of the hash cut the rows into ordered buckets. One small
+    table of bucket counts gives ``n``, the buckets wholly inside the pick and
+    the single bucket that straddles its edge; only that bucket's rows are
+    ranked, to find the last picked row. The flag is then a comparison with
+    that row, so the table is read three times whatever its size and never
+    sorted or shuffled whole.
     """
     keys = [F.col(c) for c in key]
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *keys)).withColumn(
@@ -79,15 +82,33 @@ def hash_ranked_pick(
     )
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    cum = counts.select("_b", "_cnt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"))
-    k = size(counts.agg(F.sum("_cnt")).scalar())
-    placed = hashed.join(F.broadcast(cum), "_b")
-    inside = placed.where(F.col("_before") + F.col("_cnt") <= k).withColumn(flag_col, F.lit(True))
-    outside = placed.where(F.col("_before") >= k).withColumn(flag_col, F.lit(False))
-    edge = placed.where((F.col("_before") < k) & (F.col("_before") + F.col("_cnt") > k))
-    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *keys))
-    edge = edge.withColumn(flag_col, F.col("_before") + rank <= k)
-    return inside.unionByName(outside).unionByName(edge).drop("_h", "_b", "_cnt", "_before")
+    cum = counts.select(
+        "_b", "_cnt",
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
+        F.sum("_cnt").over(Window.partitionBy()).alias("_total"),
+    ).withColumn("_k", size(F.col("_total")).cast("long"))
+    plan = cum.agg(
+        F.max(F.when(F.col("_before") + F.col("_cnt") <= F.col("_k"), F.col("_b"))).alias("last_inside"),
+        F.max(F.when((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_cnt") > F.col("_k")),
+                     F.struct(F.col("_b"), (F.col("_k") - F.col("_before")).alias("rank")))).alias("edge"),
+    ).first()
+    flag = F.lit(False)
+    if plan is not None and plan["last_inside"] is not None:
+        flag = F.col("_b") <= F.lit(plan["last_inside"])
+    if plan is not None and plan["edge"] is not None:
+        edge_b, rank = plan["edge"]["_b"], plan["edge"]["rank"]
+        last = (
+            hashed.where(F.col("_b") == F.lit(edge_b))
+            .select("_h", *keys)
+            .orderBy("_h", *keys)
+            .offset(rank - 1)
+            .limit(1)
+            .first()
+        )
+        types = {f.name: f.dataType for f in df.schema.fields}
+        bound = F.struct(F.lit(last["_h"]).alias("_h"), *[F.lit(last[c]).cast(types[c]).alias(c) for c in key])
+        flag = flag | ((F.col("_b") == F.lit(edge_b)) & (F.struct("_h", *keys) <= bound))
+    return hashed.withColumn(flag_col, flag).drop("_h", "_b")
 
 
 def sample_fraction(df: DataFrame, key: Sequence[str], fraction: float, seed: int = 42) -> DataFrame:
