@@ -152,7 +152,9 @@ def collocations(
     """
     w = Window.partitionBy(*by, *clause_key).orderBy(order)
     pairs = terms.select(*by, F.col(term).alias("w1"), F.lead(term).over(w).alias("w2")).where(F.col("w2").isNotNull())
-    pair_counts = pairs.groupBy(*by, "w1", "w2").agg(F.count(F.lit(1)).alias("pair_count"))
+    # The pair counts feed three marginal sums and the join back; storing them
+    # once (in the shared checkpoint folder) keeps the token lineage from running four times.
+    pair_counts = pairs.groupBy(*by, "w1", "w2").agg(F.count(F.lit(1)).alias("pair_count")).checkpoint()
     firsts = pair_counts.groupBy(*by, "w1").agg(F.sum("pair_count").alias("c1"))
     seconds = pair_counts.groupBy(*by, "w2").agg(F.sum("pair_count").alias("c2"))
     totals = pair_counts.groupBy(*by).agg(F.sum("pair_count").alias("n"))

@@ -293,8 +293,8 @@ def daily_revenue(purchases: DataFrame) -> DataFrame:
     The calendar spans the purchases' own days, so the running-total window
     runs over one row per day, not over purchases.
     """
-    first = purchases.agg(F.min(F.to_date("paid_at"))).scalar()
-    last = purchases.agg(F.max(F.to_date("paid_at"))).scalar()
+    span = purchases.agg(F.min(F.to_date("paid_at")).alias("lo"), F.max(F.to_date("paid_at")).alias("hi")).first()
+    first, last = F.lit(span["lo"]).cast("date"), F.lit(span["hi"]).cast("date")
     spark = purchases.sparkSession
     days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
     sums = paid_only(purchases).groupBy(F.to_date("paid_at").alias("day")).agg(
@@ -314,16 +314,23 @@ def daily_revenue(purchases: DataFrame) -> DataFrame:
 
 def linear_forecast(daily: DataFrame, horizon: int = 7) -> DataFrame:
     """Least-squares line through daily revenue and its forecast for the next ``horizon`` days."""
-    first = daily.agg(F.min("day")).scalar()
-    x = F.datediff("day", first)
-    fit = daily.select(x.alias("x"), "revenue").agg(
-        F.regr_slope("revenue", "x").alias("slope"),
-        F.regr_intercept("revenue", "x").alias("intercept"),
-        F.max("x").alias("_last"),
+    # The daily table has one row per day, so the whole fit is one small aggregate.
+    first = F.min("day").over(Window.partitionBy())
+    fit = (
+        daily.select("day", "revenue", first.alias("_first"))
+        .select("_first", F.datediff("day", "_first").alias("x"), "revenue")
+        .groupBy("_first")
+        .agg(
+            F.regr_slope("revenue", "x").alias("slope"),
+            F.regr_intercept("revenue", "x").alias("intercept"),
+            F.max("x").alias("_last"),
+        )
+    )
+    ahead = fit.select(
+        "_first", "slope", "intercept", F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("x")
     )
-    ahead = fit.select("slope", "intercept", F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("x"))
     return ahead.select(
-        F.date_add(first, F.col("x")).alias("day"),
+        F.date_add(F.col("_first"), F.col("x")).alias("day"),
         F.col("x").cast("int").alias("x"),
         (F.col("intercept") + F.col("slope") * F.col("x")).alias("forecast"),
         "slope",
