@@ -199,15 +199,15 @@ def two_proportion_test(
     )
 
 
-def ntile_scores(df: DataFrame, order: Sequence[Column], groups: int, out: str) -> DataFrame:
+def ntile_scores(df: DataFrame, order: Sequence[Column], groups: int, out: str, n: int | None = None) -> DataFrame:
     """Cut rows in ``order`` into ``groups`` near-equal groups, larger groups first.
 
     The first group scores ``groups`` and the last 1. Positions come from the
-    distributed index and the row count from a scalar subquery, so no task
-    sorts all rows.
+    distributed index, so no task sorts all rows; ``n`` is the row count when
+    the caller knows it.
     """
     idx = f"_{out}_idx"
-    n = df.agg(F.count(F.lit(1))).scalar()
+    n = F.lit(df.count() if n is None else n)
     ranked = dense_index(df, list(order), idx)
     q = F.floor(n / groups)
     r = n - q * groups
@@ -224,10 +224,13 @@ def rfm(purchases: DataFrame, client: str, as_of: str) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").alias("monetary"),
     )
+    # One row per client; each score step is stored so the next one starts from it.
+    base = base.checkpoint()
+    n = base.count()
     c = F.col(client).asc()
-    scored = ntile_scores(base, [F.col("recency_days").asc(), c], 5, "r_score")
-    scored = ntile_scores(scored, [F.col("frequency").desc(), c], 5, "f_score")
-    return ntile_scores(scored, [F.col("monetary").desc(), c], 5, "m_score")
+    scored = ntile_scores(base, [F.col("recency_days").asc(), c], 5, "r_score", n).checkpoint()
+    scored = ntile_scores(scored, [F.col("frequency").desc(), c], 5, "f_score", n).checkpoint()
+    return ntile_scores(scored, [F.col("monetary").desc(), c], 5, "m_score", n)
 
 
 def month_number(ts: Column) -> Column:
