@@ -24,6 +24,7 @@ from flowlens.sources.schemas import CLAUSE_LABELS
 
 CLAUSE_KEY = ["comment_id", "clause_pos"]
 POSITIVE = 1
+NEGATIVE = 2
 MAX_TERMS = 200
 LABEL_COLUMNS = ["comment_id", "clause_pos", "city", "project", "comment", "label"]
 
@@ -71,6 +72,11 @@ def positive_clause_subset(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled_subset(spark, base_dir, POSITIVE)
 
 
+def negative_clause_subset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clauses people labelled negative, to read what each project is criticised for."""
+    return labelled_subset(spark, base_dir, NEGATIVE)
+
+
 def clause_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
     """A 256-long lexical vector per clause (hashed tokens, unit length); equal texts share a vector."""
     clauses = CL.clause_table(load(spark, base_dir, "comments")).where(F.col("clause").isNotNull())
@@ -132,11 +138,11 @@ def label_share_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.class_shares(clause_label_completion(spark, base_dir), "label", "label_source")
 
 
-def _project_terms(labelled: DataFrame, stop_terms: DataFrame) -> DataFrame:
-    positive = labelled.where((F.col("label") == POSITIVE) & F.col("project").isNotNull()).select(
+def _project_terms(labelled: DataFrame, stop_terms: DataFrame, sentiment: int = POSITIVE) -> DataFrame:
+    chosen = labelled.where((F.col("label") == sentiment) & F.col("project").isNotNull()).select(
         *CLAUSE_KEY, F.trim(F.col("project")).alias("project"), "comment"
     )
-    tokens = CL.clause_tokens(positive, [*CLAUSE_KEY, "project"], text="comment")
+    tokens = CL.clause_tokens(chosen, [*CLAUSE_KEY, "project"], text="comment")
     return CL.filter_terms(tokens, stop_terms)
 
 
@@ -146,6 +152,12 @@ def project_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return CL.term_weights(terms, ["project"], max_words=MAX_TERMS)
 
 
+def negative_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per project, the 200 most frequent terms of hand-labelled negative clauses, weighted."""
+    terms = _project_terms(_settled(spark, base_dir), load(spark, base_dir, "stop_terms"), NEGATIVE)
+    return CL.term_weights(terms, ["project"], max_words=MAX_TERMS)
+
+
 def sentiment_term_weights_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per project word-cloud weights from every clause labelled positive, by hand or by the model."""
     completed = clause_label_completion(spark, base_dir)
@@ -182,3 +194,5 @@ SELECT comment_id, clause_pos, city, project, comment AS clause_text, label AS s
 LABEL_CSV_ROUNDTRIP_SQL = "SELECT comment_id, clause_pos, city, project, comment, label FROM clause_labels"
 
 POSITIVE_CLAUSE_SUBSET_SQL = f"WITH {_SETTLED} SELECT * FROM settled WHERE label = 1"
+
+NEGATIVE_CLAUSE_SUBSET_SQL = f"WITH {_SETTLED} SELECT * FROM settled WHERE label = 2"

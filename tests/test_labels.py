@@ -69,13 +69,14 @@ def _weights_python(clauses, stops, top=200):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_project_term_weights_match_a_plain_count(spark, data_root, which):
+@pytest.mark.parametrize(("sentiment", "job"), [(1, L.project_term_weights), (2, L.negative_term_weights)])
+def test_project_term_weights_match_a_plain_count(spark, data_root, which, sentiment, job):
     base = os.path.join(data_root, which)
     settled = _settled_python(base)
-    positive = [(r[3].strip(), r[4]) for r in settled.values() if r[5] == 1 and r[3] is not None]
+    chosen = [(r[3].strip(), r[4]) for r in settled.values() if r[5] == sentiment and r[3] is not None]
     stops = {t for (t,) in duckdb.sql(f"SELECT lower(term) FROM read_parquet('{base}/stop_terms.parquet')").fetchall()}
-    expected = _weights_python(positive, stops)
-    got = {(r.project, r.term): (r.term_count, r.weight, r.term_rank) for r in L.project_term_weights(spark, base).collect()}
+    expected = _weights_python(chosen, stops)
+    got = {(r.project, r.term): (r.term_count, r.weight, r.term_rank) for r in job(spark, base).collect()}
     assert got.keys() == expected.keys()
     for k, (n, w, rank) in expected.items():
         assert got[k][0] == n and got[k][2] == rank and math.isclose(got[k][1], w), k
