@@ -97,6 +97,29 @@ def nickname_randomness_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.select("client_id", "nickname", *_scores(profiles, "nickname"))
 
 
+def random_nickname_share_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per acquisition channel, how many nicknames look machine-made, to spot channels that bring bots.
+
+    A nickname counts as machine-made when both detectors agree: entropy above
+    4 bits and trigram repetition below 0.2. Null channel is its own group;
+    ``random_share`` is over the channel's non-null nicknames.
+    """
+    profiles = load(spark, base_dir, "client_profiles")
+    flags = profiles.select(
+        "channel", "nickname",
+        R.random_by_entropy("nickname", 4.0).alias("_e"),
+        R.random_by_ngrams("nickname", 3, 0.2).alias("_g"),
+    )
+    counts = flags.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count("nickname").alias("scored"),
+        F.count_if(F.col("_e")).alias("entropy_random"),
+        F.count_if(F.col("_g")).alias("ngram_random"),
+        F.count_if(F.col("_e") & F.col("_g")).alias("random_both"),
+    )
+    return counts.withColumn("random_share", F.try_divide(F.col("random_both"), F.col("scored")).cast("double"))
+
+
 def nickname_trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """All overlapping character trigrams of every nickname, in order."""
     profiles = load(spark, base_dir, "client_profiles")
@@ -217,6 +240,18 @@ SELECT id AS client_id, src.t AS nickname, entropy, entropy > 4.0 AS entropy_ran
        trigram_repetition < 0.2 AS ngram_random
 FROM scored JOIN src USING (id)"""
 
+RANDOM_NICKNAME_SHARE_BY_CHANNEL_SQL = f"""
+WITH src AS (SELECT client_id AS id, nickname AS t FROM client_profiles), {_SCORES},
+flagged AS (
+    SELECT p.channel, p.nickname, s.entropy > 4.0 AS e, s.trigram_repetition < 0.2 AS g
+    FROM client_profiles p JOIN scored s ON s.id = p.client_id
+)
+SELECT channel, count(*) AS clients, count(nickname) AS scored, count(*) FILTER (WHERE e) AS entropy_random,
+       count(*) FILTER (WHERE g) AS ngram_random, count(*) FILTER (WHERE e AND g) AS random_both,
+       CASE WHEN count(nickname) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE e AND g) AS DOUBLE) / count(nickname) END AS random_share
+FROM flagged GROUP BY channel"""
+
 NICKNAME_TRIGRAMS_SQL = """
 WITH chars AS (SELECT client_id, string_split(nickname, '') AS cs FROM client_profiles WHERE nickname IS NOT NULL)
 SELECT client_id, CAST(i - 1 AS INTEGER) AS pos, array_to_string(cs[i:i + 2], '') AS gram
