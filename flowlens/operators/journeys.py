@@ -1,4 +1,4 @@
-"""Journey flow: what clients do in the steps after an anchor event.
+"""Journey flow: what clients do in the steps after an anchor event, or before it.
 
 A client's events are ordered by time with a unique tiebreak. Runs of the same
 event collapse to their first row, and each client's first row is lost by the
@@ -6,8 +6,10 @@ collapse rule (its predecessor is missing, so "differs from the previous event"
 is not true); ``keep_first=True`` keeps it. Null names and the row after a null
 are dropped for the same reason. After the collapse, every anchor row that is
 followed by ``depth`` rows of the same client, none of them an anchor, starts a
-path ``anchor, x_2, y_3, ...``. Node names carry their layer, which keeps the
-graph acyclic, and every layer's link weights sum to the number of paths.
+path ``anchor, x_2, y_3, ...``; read backwards, ``depth`` non-anchor rows
+followed by an anchor give a lead-up path ``x_1, y_2, ..., anchor``. Node names
+carry their layer, which keeps the graph acyclic, and every layer's link
+weights sum to the number of paths.
 
 All steps are built on :mod:`flowlens.operators.sequence`, so no client's
 history has to fit in one task.
@@ -170,6 +172,22 @@ def anchor_paths(context: DataFrame, seq: EventSequence = TRACKER, anchor: str =
     )
 
 
+def lead_up_paths(context: DataFrame, seq: EventSequence = TRACKER, anchor: str = "pay_success", depth: int = 3) -> DataFrame:
+    """One row per complete lead-up: ``depth`` non-anchor rows of a key followed by the anchor.
+
+    ``path`` is ``[x_1, y_2, ..., anchor]``: each earlier step suffixed by its
+    layer, the anchor last and bare, so the graph reads towards the anchor.
+    """
+    prevs = [_name(f"prev{k}", seq) for k in range(depth, 0, -1)]
+    complete = _is(F.col(seq.event), anchor)
+    for p in prevs:
+        complete = complete & p.isNotNull() & ~_is(p, anchor)
+    path = F.array(*[F.concat(p, F.lit(f"_{k + 1}")) for k, p in enumerate(prevs)], F.col(seq.event))
+    return context.where(complete).select(
+        F.col(seq.tiebreak).alias("anchor_row_id"), *[F.col(c) for c in seq.by], path.alias("path")
+    )
+
+
 def flow_links(paths: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
     """Weighted links ``source -> target`` over all paths, optionally per group.
 

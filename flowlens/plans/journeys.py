@@ -18,6 +18,7 @@ from flowlens.operators import journeys as J
 from flowlens.plans.common import load, save_table, tracker_events
 
 ANCHOR = "boot"
+PAYMENT = "pay_success"
 DEPTH = 3
 APP_SEQUENCE = J.EventSequence(by=("app_name", "client_id"), event="event_name", time="event_time", tiebreak="event_id")
 
@@ -80,6 +81,19 @@ def journey_flow_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return save_table(J.flow_nodes(paths), "journey_flow_nodes")
 
 
+def journey_links_before_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted links of the three steps that lead to each successful payment.
+
+    The same collapse as the boot flow, read backwards from ``pay_success``:
+    a path is the three collapsed events before a payment, none of them a
+    payment, then the payment itself.
+    """
+    events = tracker_events(spark, base_dir)
+    collapsed = J.collapse_repeats(events, J.TRACKER)
+    context = J.anchor_context(collapsed, J.TRACKER, DEPTH)
+    return J.flow_links(J.lead_up_paths(context, J.TRACKER, PAYMENT, DEPTH))
+
+
 def journey_links_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boot flow links when each client's first event is kept by the collapse."""
     paths = J.journey_paths(tracker_events(spark, base_dir), J.TRACKER, ANCHOR, DEPTH, keep_first=True)
@@ -198,6 +212,23 @@ links AS (
 SELECT source, target, CAST(count(*) AS BIGINT) AS value FROM links GROUP BY source, target"""
 )
 
+JOURNEY_LINKS_BEFORE_PAYMENT_SQL = (
+    "WITH"
+    + _CONTEXT
+    + """,
+lead_up AS (
+    SELECT p3 || '_1' AS s1, p2 || '_2' AS s2, p1 || '_3' AS s3, event_name AS s4 FROM context
+    WHERE event_name = 'pay_success' AND p1 IS NOT NULL AND p2 IS NOT NULL AND p3 IS NOT NULL
+      AND p1 <> 'pay_success' AND p2 <> 'pay_success' AND p3 <> 'pay_success'
+),
+links AS (
+    SELECT s1 AS source, s2 AS target FROM lead_up
+    UNION ALL SELECT s2, s3 FROM lead_up
+    UNION ALL SELECT s3, s4 FROM lead_up
+)
+SELECT source, target, CAST(count(*) AS BIGINT) AS value FROM links GROUP BY source, target"""
+)
+
 JOURNEY_FLOW_NODES_SQL = (
     "WITH"
     + _CONTEXT
