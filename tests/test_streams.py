@@ -53,3 +53,32 @@ def test_ingest_and_hourly_counts_resume_without_loss_or_repeats(spark, tmp_path
     assert counts == {(10, "boot"): (1, 1), (10, "home_view"): (2, 2), (11, None): (1, 1)}
     again = ST.stream_hourly_event_counts(spark, str(tmp_path)).collect()
     assert len(again) == 3
+
+
+PURCHASES = "purchase_id long, client_id string, paid_at timestamp_ntz, amount double, status string, campaign string"
+
+
+def _drop_purchases(spark, folder, name, rows):
+    spark.createDataFrame(rows, PURCHASES).coalesce(1).write.parquet(f"{folder}/tmp-{name}")
+    part = next(p for p in (folder / f"tmp-{name}").iterdir() if p.suffix == ".parquet")
+    part.rename(folder / f"purchases-{name}.parquet")
+
+
+def test_campaign_revenue_merges_later_payments_into_earlier_groups(spark, tmp_path):
+    day = dt.datetime(2024, 3, 1, 9)
+    first = [
+        (1, "a", day, 10.0, "paid", "spring"),
+        (2, "b", day, 5.0, " Paid ", None),  # null campaign is its own group
+        (3, "c", day, 7.0, "refunded", "spring"),
+        (4, "d", day, None, "paid", "spring"),  # no amount: not counted
+    ]
+    _drop_purchases(spark, tmp_path, "1", first)
+    ST.stream_campaign_revenue(spark, str(tmp_path))
+    second = [
+        (5, "a", day + dt.timedelta(hours=2), 1.5, "PAID", "spring"),
+        (6, "e", day + dt.timedelta(days=1), 2.0, "paid", None),
+        (7, "f", day, 4.0, "paid", None),
+    ]
+    _drop_purchases(spark, tmp_path, "2", second)
+    got = {(r.day.day, r.campaign): (r.paid_count, r.revenue) for r in ST.stream_campaign_revenue(spark, str(tmp_path)).collect()}
+    assert got == {(1, "spring"): (2, 11.5), (1, None): (2, 9.0), (2, None): (1, 2.0)}
