@@ -103,15 +103,18 @@ def anchor_context(
     depth: int = 3,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     num_partitions: int | None = None,
+    with_time: bool = False,
 ) -> DataFrame:
     """Collapsed rows with the ``depth`` kept rows before and after each one.
 
     Adds struct columns ``prev1..prevD`` and ``next1..nextD`` holding the
-    neighbour's event name (null when the key has no such row).
+    neighbour's event name, and its time with ``with_time`` (null when the
+    key has no such row).
     """
     indexed = _indexed(collapsed, seq, num_partitions)
     offsets = [*range(-depth, 0), *range(1, depth + 1)]
-    return neighbours(indexed, _IDX, seq.by, [seq.event], offsets, None, bucket_rows)
+    fields = [seq.event, seq.time] if with_time else [seq.event]
+    return neighbours(indexed, _IDX, seq.by, fields, offsets, None, bucket_rows)
 
 
 def _name(col: str, seq: EventSequence) -> Column:
@@ -157,13 +160,16 @@ def follower_pairs(context: DataFrame, seq: EventSequence = TRACKER, anchor: str
     )
 
 
-def anchor_paths(context: DataFrame, seq: EventSequence = TRACKER, anchor: str = "boot", depth: int = 3) -> DataFrame:
+def anchor_paths(
+    context: DataFrame, seq: EventSequence = TRACKER, anchor: str = "boot", depth: int = 3, also: Column | None = None
+) -> DataFrame:
     """One row per complete path: an anchor followed by ``depth`` non-anchor rows of its key.
 
-    ``path`` is ``[anchor, x_2, y_3, ...]`` with each follower suffixed by its layer.
+    ``path`` is ``[anchor, x_2, y_3, ...]`` with each follower suffixed by its
+    layer; ``also`` is an extra condition a path's row must meet.
     """
     nexts = [_name(f"next{k}", seq) for k in range(1, depth + 1)]
-    complete = _is(F.col(seq.event), anchor)
+    complete = _is(F.col(seq.event), anchor) if also is None else _is(F.col(seq.event), anchor) & also
     for n in nexts:
         complete = complete & n.isNotNull() & ~_is(n, anchor)
     path = F.array(F.col(seq.event), *[F.concat(n, F.lit(f"_{k + 2}")) for k, n in enumerate(nexts)])
@@ -172,6 +178,22 @@ def anchor_paths(context: DataFrame, seq: EventSequence = TRACKER, anchor: str =
     )
 
 
+def session_paths(
+    context: DataFrame, seq: EventSequence = TRACKER, anchor: str = "boot", depth: int = 3, gap_minutes: int = 30
+) -> DataFrame:
+    """Complete anchor paths whose every step follows the one before within ``gap_minutes``.
+
+    ``context`` must come from :func:`anchor_context` with ``with_time``. A
+    longer pause ends the session, so a path never joins two visits.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    times = [F.col(seq.time)] + [F.col(f"next{k}").getField(seq.time) for k in range(1, depth + 1)]
+    within = F.lit(True)
+    for earlier, later in zip(times, times[1:]):
+        within = within & F.coalesce(later <= earlier + gap, F.lit(False))
+    return anchor_paths(context, seq, anchor, depth, also=within)
+
+
 def lead_up_paths(context: DataFrame, seq: EventSequence = TRACKER, anchor: str = "pay_success", depth: int = 3) -> DataFrame:
     """One row per complete lead-up: ``depth`` non-anchor rows of a key followed by the anchor.
 

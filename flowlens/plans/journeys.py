@@ -19,6 +19,7 @@ from flowlens.plans.common import load, save_table, tracker_events
 
 ANCHOR = "boot"
 PAYMENT = "pay_success"
+SESSION_GAP_MINUTES = 30
 DEPTH = 3
 APP_SEQUENCE = J.EventSequence(by=("app_name", "client_id"), event="event_name", time="event_time", tiebreak="event_id")
 
@@ -94,6 +95,13 @@ def journey_links_before_payment(spark: SparkSession, base_dir: str) -> DataFram
     return J.flow_links(J.lead_up_paths(context, J.TRACKER, PAYMENT, DEPTH))
 
 
+def session_flow_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boot flow links of paths that stay in one visit: each step within 30 minutes of the one before."""
+    collapsed = J.collapse_repeats(tracker_events(spark, base_dir), J.TRACKER)
+    context = J.anchor_context(collapsed, J.TRACKER, DEPTH, with_time=True)
+    return J.flow_links(J.session_paths(context, J.TRACKER, ANCHOR, DEPTH, SESSION_GAP_MINUTES))
+
+
 def journey_links_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boot flow links when each client's first event is kept by the collapse."""
     paths = J.journey_paths(tracker_events(spark, base_dir), J.TRACKER, ANCHOR, DEPTH, keep_first=True)
@@ -229,6 +237,30 @@ links AS (
 SELECT source, target, CAST(count(*) AS BIGINT) AS value FROM links GROUP BY source, target"""
 )
 
+SESSION_FLOW_LINKS_SQL = (
+    "WITH"
+    + _COLLAPSED
+    + """,
+timed AS (
+    SELECT event_name, derived_tstamp AS t0,
+        lead(event_name, 1) OVER w AS n1, lead(event_name, 2) OVER w AS n2, lead(event_name, 3) OVER w AS n3,
+        lead(derived_tstamp, 1) OVER w AS t1, lead(derived_tstamp, 2) OVER w AS t2, lead(derived_tstamp, 3) OVER w AS t3
+    FROM collapsed WINDOW w AS (PARTITION BY clid ORDER BY derived_tstamp, row_id)
+),
+session_paths AS (
+    SELECT event_name AS s1, n1 || '_2' AS s2, n2 || '_3' AS s3, n3 || '_4' AS s4 FROM timed
+    WHERE event_name = 'boot' AND n1 IS NOT NULL AND n2 IS NOT NULL AND n3 IS NOT NULL
+      AND n1 <> 'boot' AND n2 <> 'boot' AND n3 <> 'boot'
+      AND t1 <= t0 + INTERVAL 30 MINUTE AND t2 <= t1 + INTERVAL 30 MINUTE AND t3 <= t2 + INTERVAL 30 MINUTE
+),
+links AS (
+    SELECT s1 AS source, s2 AS target FROM session_paths
+    UNION ALL SELECT s2, s3 FROM session_paths
+    UNION ALL SELECT s3, s4 FROM session_paths
+)
+SELECT source, target, CAST(count(*) AS BIGINT) AS value FROM links GROUP BY source, target"""
+)
+
 JOURNEY_FLOW_NODES_SQL = (
     "WITH"
     + _CONTEXT
