@@ -112,3 +112,28 @@ def test_every_layer_sums_to_path_count(spark):
     n = paths.count()
     for layer in (2, 3, 4):
         assert sum(v for (s, t), v in links.items() if t.endswith(f"_{layer}")) == n
+
+
+def test_session_paths_cut_at_the_gap(spark):
+    import datetime as dt
+
+    from flowlens.operators.journeys import TRACKER, anchor_context, collapse_repeats, session_paths
+
+    t0 = dt.datetime(2024, 3, 1, 8)
+
+    def rows(client, start_id, gaps):
+        names = ["open", "boot", "a", "b", "c"]
+        out, t = [], t0
+        for i, name in enumerate(names):
+            t = t + dt.timedelta(seconds=gaps[i])
+            out.append((start_id + i, client, name, t))
+        return out
+
+    data = (
+        rows("kept", 0, [0, 60, 1800, 1800, 1800])  # every step exactly 30 minutes after the one before
+        + rows("cut", 10, [0, 60, 60, 60, 1801])  # the last step one second too late
+    )
+    df = spark.createDataFrame(data, "row_id long, clid string, event_name string, derived_tstamp timestamp_ntz")
+    context = anchor_context(collapse_repeats(df, TRACKER), TRACKER, 3, with_time=True)
+    got = [(r.clid, list(r.path)) for r in session_paths(context, TRACKER, "boot", 3, 30).collect()]
+    assert got == [("kept", ["boot", "a_2", "b_3", "c_4"])]
