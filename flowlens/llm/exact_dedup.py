@@ -102,7 +102,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     best = F.min(F.struct(-F.col("n_chars"), F.col("id").isNull(), F.col("id"), F.col("row")))
     groups = recipes.groupBy("recipe").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-    # The group table has each recipe once, so a recipe with very many rows is split by the join.
+    # Stored, the groups meet the rows in a plain join, in which Spark splits a recipe with very many rows.
+    groups = groups.checkpoint()
     grouped = recipes.join(groups, "recipe")
     verify_chunks(docs, id_col, text_col, grouped.where(F.col("group_size") > 1))
     return grouped.select(
