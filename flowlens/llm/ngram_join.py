@@ -7,7 +7,7 @@ without losing a link:
 * Equal sets are one row of the matrix, so exact copies cost nothing.
 * Of each row only the entries that a similar row must meet are kept: the first quarter in an order
   shared by all documents, in which shingles that many documents have come last.
-* Large groups of similar documents are first joined to one leading document each. Pairs within a
+* Large groups of similar documents are first joined to a few leading documents. Pairs within a
   joined group need no product, so a group costs its size and not the square of it.
 * Pairs whose overlap is too small for their sizes are discarded, the others are confirmed on their
   whole sets.
@@ -18,6 +18,7 @@ Spark multiplies block by block, a block being the shingles of one shuffle parti
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 COMMON_DOCS = 32  # a shingle of this many documents comes last in the order
 COUNTED_TOGETHER = 1 << 22
-LEADER_ROUNDS = 2
+LEADERS = 4  # of each column
 
 
 def _sets(batches, size: int):
@@ -135,16 +136,19 @@ def whole_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
         for _, sets, keys in _sets(batches, size):
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["key", "members"])
 
-    return _text(docs, id_col, text_col).mapInArrow(collect, "key long, members array<long>").dropDuplicates(["key"])
+    return _text(docs, id_col, text_col).mapInArrow(collect, "key long, members array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar on their whole sets."""
+def confirmed(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs ``a``, ``b`` that are similar on their whole sets; ``sets_of`` gets the keys whose sets are needed."""
+    pairs = pairs.select("a", "b").checkpoint()
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()).checkpoint()
     one = sets.select(F.col("key").alias("a"), F.col("members").alias("of_a"))
     other = sets.select(F.col("key").alias("b"), F.col("members").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
-    return pairs.select("a", "b").join(one, "a").join(other, "b").where(common * 100 >= union * SIMILAR_PERCENT).select("a", "b")
+    links = pairs.join(one, "a").join(other, "b").where(common * 100 >= union * SIMILAR_PERCENT)
+    return links.select("a", "b").distinct().checkpoint()
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
@@ -162,28 +166,30 @@ def _relabelled(entries: DataFrame, links: DataFrame) -> DataFrame:
     return entries.join(open_columns.select("shingle"), "shingle").checkpoint()
 
 
-def similar_sets(entries: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_sets(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets, found from their necessary ``entries``."""
     entries = entries.select("shingle", "key", "size", F.col("key").alias("group"))
-    found = []
-    for turn in range(LEADER_ROUNDS):
-        # The leader of a column is drawn anew in each round, the same one for as many columns as possible.
-        order = F.struct(F.xxhash64("key", F.lit(turn)), "key", "size", "group")
-        leaders = entries.groupBy("shingle").agg(F.min(order).alias("lead"))
-        led = (
-            entries.join(leaders, "shingle")
-            .where(F.col("group") != F.col("lead.group"))
-            .groupBy(F.col("key").alias("a"), F.col("lead.key").alias("b"), F.col("size").alias("size_a"), F.col("lead.size").alias("size_b"))
-            .agg(F.count(F.lit(1)).alias("overlap"))
-        )
-        best = _possible(led).groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
-        links = _confirmed(best, sets).checkpoint()
-        found.append(links)
-        group_of = entries.select("key", "group").distinct()
-        between = links.join(group_of.select(F.col("key").alias("a"), F.col("group").alias("group_a")), "a").join(
-            group_of.select(F.col("key").alias("b"), F.col("group").alias("group_b")), "b"
-        )
-        entries = _relabelled(entries, between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    # A document is central when many others have its shingles. It leads those columns, and the
+    # most central ones of several random parts of a column lead it together.
+    wide = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    central = entries.join(wide, "shingle").groupBy("key").agg((F.sum("n") / F.max("size")).alias("central"))
+    part = F.pmod(F.xxhash64("key"), F.lit(LEADERS))
+    order = F.struct("central", "key", "size", "group")
+    leaders = entries.join(central, "key").groupBy("shingle", part.alias("part")).agg(F.max(order).alias("lead"))
+    led = (
+        entries.join(leaders, "shingle")
+        .where(F.col("group") != F.col("lead.group"))
+        .groupBy(F.col("key").alias("a"), F.col("lead.key").alias("b"), F.col("size").alias("size_a"), F.col("lead.size").alias("size_b"))
+        .agg(F.count(F.lit(1)).alias("overlap"))
+    )
+    best = Window.partitionBy("a").orderBy(F.desc("overlap"), "b")
+    nearest = _possible(led).withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS)
+    links = confirmed(nearest, sets_of)
+    group_of = entries.select("key", "group").distinct()
+    between = links.join(group_of.select(F.col("key").alias("a"), F.col("group").alias("group_a")), "a").join(
+        group_of.select(F.col("key").alias("b"), F.col("group").alias("group_b")), "b"
+    )
+    entries = _relabelled(entries, between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     one = entries.select("shingle", F.col("key").alias("a"), F.col("size").alias("size_a"), F.col("group").alias("group_a"))
     other = entries.select("shingle", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"))
     close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILAR_PERCENT
@@ -193,11 +199,7 @@ def similar_sets(entries: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count(F.lit(1)).alias("overlap"))
     )
-    found.append(_confirmed(_possible(product), sets).checkpoint())
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return links
+    return links.unionByName(confirmed(_possible(product), sets_of))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
@@ -224,11 +226,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .distinct()
         .checkpoint()
     )
-    members = rows.join(entries.select("key").distinct(), "key", "left_semi").select("id")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = whole_sets(maybe_wanted(docs, id_col, members, "id"), id_col, text_col, size).repartition(parts, "key").checkpoint()
-    components = connected_components(similar_sets(entries, sets))
-    smallest = rows.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("id").alias("id"))
+    smallest = rows.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("id").alias("id")).checkpoint()
+
+    def sets_of(keys: DataFrame) -> DataFrame:
+        # One document stands for all with the same set; one without an id can't be found by it.
+        wanted = smallest.join(keys, "key", "left_semi")
+        some = maybe_wanted(docs, id_col, wanted, "id")
+        if not wanted.where(F.col("id").isNull()).isEmpty():
+            some = some.unionByName(docs.where(F.col(id_col).isNull()))
+        return whole_sets(some, id_col, text_col, size)
+
+    components = connected_components(similar_sets(entries, sets_of))
     grouped = smallest.join(components, smallest["key"] == components["node"], "left").select("key", "id", F.coalesce("component", "key").alias("group"))
     first = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
     named = grouped.join(first, "group").select("key", "component_id").checkpoint()
