@@ -104,13 +104,16 @@ def common_shingles(docs: DataFrame, id_col: str, text_col: str, size: int) -> D
 
 
 def necessary_entries(docs: DataFrame, id_col: str, text_col: str, size: int, common: np.ndarray) -> DataFrame:
-    """The matrix entries that any similar document must meet: ``shingle``, ``key``, ``size`` of the set, ``common``."""
+    """The matrix entries that any similar document must meet: ``shingle``, ``key``, ``common``, ``size`` and ``later``.
+
+    ``later`` is the number of shingles of the set that are not rare entries of this table.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def cut(batches):
         seen = set()
         for _, sets, keys in _sets(batches, size):
-            first, owner, sizes, often = [], [], [], []
+            first, owner, sizes, later, often = [], [], [], [], []
             for own, key in zip(sets, keys):
                 if not len(own) or key in seen:
                     continue
@@ -119,14 +122,16 @@ def necessary_entries(docs: DataFrame, id_col: str, text_col: str, size: int, co
                 ordered = np.concatenate([own[~last], own[last]])
                 count = len(own) - _required(len(own)) + 1
                 first.append(ordered[:count])
-                often.append(np.arange(count) >= len(own) - last.sum())
+                rare = min(count, len(own) - int(last.sum()))
+                often.append(np.arange(count) >= rare)
+                later.append(np.full(count, len(own) - rare, dtype=np.int32))
                 owner.append(np.full(count, key, dtype=np.int64))
                 sizes.append(np.full(count, len(own), dtype=np.int32))
             if first:
-                columns = [np.concatenate(first).view(np.int64), *map(np.concatenate, (owner, sizes, often))]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "key", "size", "common"])
+                columns = [np.concatenate(first).view(np.int64), *map(np.concatenate, (owner, often, sizes, later))]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "key", "common", "size", "later"])
 
-    return _text(docs, id_col, text_col).mapInArrow(cut, "shingle long, key long, size int, common boolean")
+    return _text(docs, id_col, text_col).mapInArrow(cut, "shingle long, key long, common boolean, size int, later int")
 
 
 def whole_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -168,7 +173,7 @@ def _relabelled(entries: DataFrame, links: DataFrame) -> DataFrame:
 
 def similar_sets(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets, found from their necessary ``entries``."""
-    entries = entries.select("shingle", "key", "size", F.col("key").alias("group"))
+    entries = entries.withColumn("group", F.col("key"))
     # A document is central when many others have its shingles. It leads those columns, and the
     # most central ones of several random parts of a column lead it together.
     wide = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
@@ -190,16 +195,21 @@ def similar_sets(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame])
         group_of.select(F.col("key").alias("b"), F.col("group").alias("group_b")), "b"
     )
     entries = _relabelled(entries, between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    one = entries.select("shingle", F.col("key").alias("a"), F.col("size").alias("size_a"), F.col("group").alias("group_a"))
-    other = entries.select("shingle", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"))
-    close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILAR_PERCENT
+    one = entries.select("shingle", "common", *[F.col(c).alias(f"{c}_a") for c in ("key", "size", "later", "group")])
+    other = entries.select("shingle", "common", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "later", "group")])
+    needed = _least_overlap(F.col("size_a"), F.col("size_b"))
+    # Pairs with a common rare entry are found by their rare columns. The others can have no more in
+    # common than what comes later, so most of those that only share a common passage are not made.
+    later = F.greatest("later_a", "later_b")
     product = (
-        one.join(other, "shingle")
-        .where((F.col("group_a") < F.col("group_b")) & close)
-        .groupBy("a", "b", "size_a", "size_b")
+        one.join(other, ["shingle", "common"])
+        .where((F.col("group_a") < F.col("group_b")) & (F.least("size_a", "size_b") >= needed) & (~F.col("common") | (later >= needed)))
+        .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b", later.alias("later"), "common")
         .agg(F.count(F.lit(1)).alias("overlap"))
     )
-    return links.unionByName(confirmed(_possible(product), sets_of))
+    by_rare = product.where(~F.col("common") & (F.col("overlap") + F.col("later") >= needed)).select("a", "b")
+    by_common = _possible(product.where("common")).select("a", "b")
+    return links.unionByName(confirmed(by_rare.unionByName(by_common).distinct(), sets_of))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
@@ -222,7 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         necessary_entries(docs, id_col, text_col, size, common)
         .withColumn("several", F.col("common") | (F.min("key").over(column) < F.max("key").over(column)))
         .where("several")
-        .select("shingle", "key", "size")
+        .select("shingle", "key", "common", "size", "later")
         .distinct()
         .checkpoint()
     )
