@@ -78,6 +78,11 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(forward), np.cumprod(back)
 
 
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``length`` powers of an odd number and of its inverse, to hash any stretch by running sums."""
+    return _powers(max(20, (length - 1).bit_length()))
+
+
 def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every row, A-Z read as a-z.
 
@@ -94,7 +99,7 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np
     row_last = offsets[1:][offsets[1:] > 0] - 1
     first[row_first], last[row_last] = member[row_first], member[row_last]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    forward, back = _powers(max(20, int(len(data) - 1).bit_length()))
+    forward, back = powers(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_letters()[data] * forward[: len(data)], out=total[1:])
     return mix((total[end] - total[start]) * back[start]), np.searchsorted(start, offsets)
