@@ -20,6 +20,7 @@ from flowlens.sources import read_table
 
 MEAN_CUT_BYTES = 16
 MIN_BYTES = 112
+MIN_PASSAGE_BYTES = 200
 
 
 def _chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,8 +45,8 @@ def _chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every passage that a document shares with another one.
 
-    A shared passage is found when it is clearly longer than ``MIN_BYTES`` bytes (about 20 words), which
-    holds for nearly all passages of 50 words; what repeats only within one document does not count.
+    A passage counts from ``MIN_PASSAGE_BYTES`` bytes between its first and last cut, which nearly all
+    passages of over 50 words have; what repeats only within one document does not count.
     Returns a row per passage: ``id_col``, ``start_byte`` and ``end_byte`` in the UTF-8 text, and
     ``is_copy``, false where the document of the smallest id holds it. Documents without shared
     passages, null and short texts give no row. Rows with equal ids and texts are one document each.
@@ -80,7 +81,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     begins = marked.withColumn("begins", F.when(F.col("start") <= reached, 0).otherwise(1))
     passages = begins.withColumn("passage", F.sum("begins").over(order)).groupBy("id", "is_copy", "passage")
     found = passages.agg(F.min("start").alias("start_byte"), F.max("end").alias("end_byte"))
-    return found.select(F.col("id").alias(id_col), "start_byte", "end_byte", "is_copy")
+    long_enough = F.col("end_byte") - F.col("start_byte") >= MIN_PASSAGE_BYTES
+    return found.where(long_enough).select(F.col("id").alias(id_col), "start_byte", "end_byte", "is_copy")
 
 
 def document_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
