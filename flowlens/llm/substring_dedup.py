@@ -74,7 +74,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     chunks = rows.mapInArrow(find, f"id {kind}, digest long, start long, end long").join(repeated, "digest").checkpoint()
     owner = chunks.groupBy("digest").agg(F.min("id").alias("owner")).checkpoint()
-    marked = chunks.join(owner, "digest").select("id", "start", "end", (~F.col("id").eqNullSafe(F.col("owner"))).alias("is_copy")).distinct()
+    marked = chunks.join(owner, "digest").select("id", "start", "end", (~F.col("id").eqNullSafe(F.col("owner"))).alias("is_copy"))
     # Overlapping chunks of one document are joined to whole passages.
     order = Window.partitionBy("id", "is_copy").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
