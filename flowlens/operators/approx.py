@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,32 +33,12 @@ def approx_distinct(
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float, count_col: str = "est_events") -> DataFrame:
-    """Keys holding more than ``share`` of all rows, with their row counts.
+    """Keys holding more than ``share`` of all rows, with their row counts. Null keys are never heavy.
 
-    A key above the share overall is above it inside at least one partition, so
-    each task proposes only its locally heavy keys (at most ``1 / share`` per
-    task). The candidates, bounded by ``partitions / share``, are broadcast and
-    only their rows are counted. No per-key table of the whole input is built.
+    Counts are combined before the shuffle, so a key with very many rows costs no more than others.
     """
-
-    def local_heavy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            seen.update(batch[key].dropna().tolist())
-        limit = share * rows
-        yield pd.DataFrame({key: [k for k, c in seen.items() if c > limit]}, dtype=object)
-
-    key_type = df.schema[key].dataType.simpleString()
-    candidates = df.select(key).mapInPandas(local_heavy, f"{key} {key_type}").distinct()
     total = df.agg(F.count(F.lit(1))).scalar()
-    counted = (
-        df.select(key)
-        .join(F.broadcast(candidates), key, "left_semi")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(count_col))
-    )
+    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     return counted.where(F.col(count_col) > F.lit(share) * total)
 
 

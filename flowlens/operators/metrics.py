@@ -31,6 +31,9 @@ def paid_only(purchases: DataFrame, status: str = "status", amount: str | None =
     return purchases.where(cond)
 
 
+FUNNEL_SALTS = 8
+
+
 def daily_activity(events: DataFrame, client: str, ts: str) -> DataFrame:
     """Per calendar day: distinct active clients and number of events."""
     return (
@@ -55,22 +58,27 @@ def funnel(events: DataFrame, client: str, ts: str, event: str, steps: Sequence[
     """Clients reaching each ordered step; step k counts from the time step k-1 was reached.
 
     A client reaches step 1 at its earliest step-1 event and step k at its
-    earliest step-k event at or after it reached step k-1. Each step's table
+    earliest step-k event at or after it reached step k-1. Repeated deliveries
+    change nothing. A step's events are spread over ``FUNNEL_SALTS`` parts per
+    client, so one client with very many events is not one task. Each step's table
     (one row per client) is checkpointed to the shared work folder, so step k
     reads the events once and the stored step k-1, not the whole chain again.
     """
-    timed = events.where(F.col(ts).isNotNull()).select(client, ts, event)
+    timed = events.where(F.col(ts).isNotNull() & F.col(event).isin(list(steps))).select(client, ts, event)
     reached = (
         timed.where(F.col(event) == steps[0]).groupBy(client).agg(F.min(ts).alias("_at"))
     ).checkpoint()
     counts = [reached.agg(F.count(F.lit(1)).alias("clients")).select(F.lit(1).alias("step"), "clients")]
     for k, name in enumerate(steps[1:], start=2):
-        step_events = timed.where(F.col(event) == name)
+        step_events = timed.where(F.col(event) == name).withColumn("_salt", F.pmod(F.xxhash64(ts), F.lit(FUNNEL_SALTS)).cast("int"))
+        before = reached.select(client, F.col("_at").alias("_prev"), F.explode(F.sequence(F.lit(0), F.lit(FUNNEL_SALTS - 1))).alias("_salt"))
         reached = (
-            step_events.join(reached.withColumnRenamed("_at", "_prev"), client)
+            step_events.join(before, [client, "_salt"])
             .where(F.col(ts) >= F.col("_prev"))
-            .groupBy(client)
+            .groupBy(client, "_salt")
             .agg(F.min(ts).alias("_at"))
+            .groupBy(client)
+            .agg(F.min("_at").alias("_at"))
         ).checkpoint()
         counts.append(reached.agg(F.count(F.lit(1)).alias("clients")).select(F.lit(k).alias("step"), "clients"))
     table = counts[0]

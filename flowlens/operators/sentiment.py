@@ -106,13 +106,15 @@ def embed_with(
     ``make_encoder`` runs once per Python worker and returns a function from a
     batch of texts (a NumPy array of str) to a ``(batch, dim)`` float array.
     Spark feeds it Arrow batches of ``batch_size`` rows, so a model is loaded
-    once and used for many rows. Null text gets a null vector.
+    once and used for many rows. Null text gets a null vector; a vector of any
+    other length than ``dim`` stops the job.
     """
     encode = predict_batch_udf(
         make_encoder, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size, input_tensor_shapes=[[]]
     )
     vectors = encode(F.coalesce(F.col(text), F.lit("")))
-    return df.withColumn(out, F.when(F.col(text).isNotNull() & (F.size(vectors) == dim), vectors))
+    wrong = F.raise_error(F.concat(F.lit(f"the encoder must return {dim} numbers, got "), F.size(vectors))).cast("array<float>")
+    return df.withColumn(out, F.when(F.col(text).isNull(), None).when(F.size(vectors) == dim, vectors).otherwise(wrong))
 
 
 def linear_pipeline(label: str = "label", features: int = 1 << 14, max_iter: int = 30, reg: float = 0.01) -> Pipeline:

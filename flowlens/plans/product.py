@@ -45,7 +45,7 @@ def feature_usage_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clients passing each ordered step from boot to payment."""
-    return M.funnel(_unique_timed_events(spark, base_dir), "client_id", "event_time", "event_name", FUNNEL_STEPS)
+    return M.funnel(_events(spark, base_dir), "client_id", "event_time", "event_name", FUNNEL_STEPS)
 
 
 def weekly_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:

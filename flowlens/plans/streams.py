@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.columns import truncate_ntz
 from flowlens.operators import clauses as CL
 from flowlens.operators import journeys as J
 from flowlens.plans.comments import COMMENT_CLAUSE_TABLE_SQL
@@ -62,7 +63,7 @@ def stream_hourly_event_counts(
         & (F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}"))
     )
     rows = on_time.dropDuplicates(["event_id"]).select(
-        "event_id", F.date_trunc("hour", "event_time").alias("hour_start"), "event_name", "client_id"
+        "event_id", truncate_ntz("event_time", "hour").alias("hour_start"), "event_name", "client_id"
     )
     folder = _ingest(spark, base_dir, "stream_hourly_events", rows, available_now, interval)
     counts = (

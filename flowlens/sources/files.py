@@ -72,6 +72,8 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> str:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("nullValue", None)
         .csv(path)

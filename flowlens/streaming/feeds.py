@@ -36,12 +36,15 @@ DONE_MARKER = "_SUCCESS"
 def table_feed(
     spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``table.parquet`` or ``table*.parquet``) in ``folder``.
+    """Stream the Parquet files of ``table`` in ``folder``.
 
-    The schema is taken from the files present now and then fixed, as a
+    The table is ``table.parquet``, either a folder of part files, to which new ones are added, or
+    one file, beside which new ones land as ``table-ANYTHING.parquet``. The schema is taken from the files present now and then fixed, as a
     streaming source requires.
     """
-    pattern = f"{table}*.parquet"
+    fs, own = _fs(spark, f"{folder.rstrip('/')}/{table}.parquet")
+    is_folder = fs.exists(own) and fs.getFileStatus(own).isDirectory()
+    folder, pattern = (own.toString(), "*.parquet") if is_folder else (folder, f"{table}{{,-*}}.parquet")
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger is not None:
