@@ -104,16 +104,16 @@ def common_shingles(docs: DataFrame, id_col: str, text_col: str, size: int) -> D
 
 
 def necessary_entries(docs: DataFrame, id_col: str, text_col: str, size: int, common: np.ndarray) -> DataFrame:
-    """The matrix entries that any similar document must meet: ``shingle``, ``key``, ``common``, ``size`` and ``later``.
+    """The matrix entries that any similar document must meet: ``shingle``, ``key``, ``common``, ``size`` and ``rest``.
 
-    ``later`` is the number of shingles of the set that are not rare entries of this table.
+    ``rest`` is the number of shingles of the set from this one on, in the order shared by all documents.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def cut(batches):
         seen = set()
         for _, sets, keys in _sets(batches, size):
-            first, owner, sizes, later, often = [], [], [], [], []
+            first, owner, sizes, rest, often = [], [], [], [], []
             for own, key in zip(sets, keys):
                 if not len(own) or key in seen:
                     continue
@@ -122,16 +122,15 @@ def necessary_entries(docs: DataFrame, id_col: str, text_col: str, size: int, co
                 ordered = np.concatenate([own[~last], own[last]])
                 count = len(own) - _required(len(own)) + 1
                 first.append(ordered[:count])
-                rare = min(count, len(own) - int(last.sum()))
-                often.append(np.arange(count) >= rare)
-                later.append(np.full(count, len(own) - rare, dtype=np.int32))
+                often.append(np.arange(count) >= len(own) - int(last.sum()))
+                rest.append(np.arange(len(own), len(own) - count, -1, dtype=np.int32))
                 owner.append(np.full(count, key, dtype=np.int64))
                 sizes.append(np.full(count, len(own), dtype=np.int32))
             if first:
-                columns = [np.concatenate(first).view(np.int64), *map(np.concatenate, (owner, often, sizes, later))]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "key", "common", "size", "later"])
+                columns = [np.concatenate(first).view(np.int64), *map(np.concatenate, (owner, often, sizes, rest))]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "key", "common", "size", "rest"])
 
-    return _text(docs, id_col, text_col).mapInArrow(cut, "shingle long, key long, common boolean, size int, later int")
+    return _text(docs, id_col, text_col).mapInArrow(cut, "shingle long, key long, common boolean, size int, rest int")
 
 
 def whole_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -195,21 +194,20 @@ def similar_sets(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame])
         group_of.select(F.col("key").alias("b"), F.col("group").alias("group_b")), "b"
     )
     entries = _relabelled(entries, between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    one = entries.select("shingle", "common", *[F.col(c).alias(f"{c}_a") for c in ("key", "size", "later", "group")])
-    other = entries.select("shingle", "common", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "later", "group")])
+    one = entries.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("key", "size", "rest", "group")])
+    other = entries.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "rest", "group")])
     needed = _least_overlap(F.col("size_a"), F.col("size_b"))
-    # Pairs with a common rare entry are found by their rare columns. The others can have no more in
-    # common than what comes later, so most of those that only share a common passage are not made.
-    later = F.greatest("later_a", "later_b")
+    # From its first common shingle on, a similar pair has the whole overlap before it. Later common
+    # shingles leave less and less, so the rows made for a pair are those of its first ones.
+    rest = F.least("rest_a", "rest_b")
     product = (
-        one.join(other, ["shingle", "common"])
-        .where((F.col("group_a") < F.col("group_b")) & (F.least("size_a", "size_b") >= needed) & (~F.col("common") | (later >= needed)))
-        .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b", later.alias("later"), "common")
-        .agg(F.count(F.lit(1)).alias("overlap"))
+        one.join(other, "shingle")
+        .where((F.col("group_a") < F.col("group_b")) & (rest >= needed))
+        .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b")
+        .agg(F.count(F.lit(1)).alias("overlap"), F.min(rest).alias("rest"))
     )
-    by_rare = product.where(~F.col("common") & (F.col("overlap") + F.col("later") >= needed)).select("a", "b")
-    by_common = _possible(product.where("common")).select("a", "b")
-    return links.unionByName(confirmed(by_rare.unionByName(by_common).distinct(), sets_of))
+    candidates = product.where(F.col("overlap") + F.col("rest") - 1 >= needed)
+    return links.unionByName(confirmed(candidates, sets_of))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
@@ -232,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         necessary_entries(docs, id_col, text_col, size, common)
         .withColumn("several", F.col("common") | (F.min("key").over(column) < F.max("key").over(column)))
         .where("several")
-        .select("shingle", "key", "common", "size", "later")
+        .select("shingle", "key", "size", "rest")
         .distinct()
         .checkpoint()
     )
