@@ -74,16 +74,39 @@ def char_ngrams(c: ColumnOrName, n: int) -> Column:
     return F.when(_col(c).isNotNull(), let(code_points(c), grams))
 
 
+def _words_by_run(c: ColumnOrName) -> Column:
+    """Lower-cased words of each run of letters in text order; a Han run becomes its overlapping pairs."""
+    runs = F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
+
+    def expand(token: Column) -> Column:
+        is_han_pairable = token.rlike(HAN_RUN) & (F.length(token) >= F.lit(2))
+        return F.when(is_han_pairable, char_ngrams(token, 2)).otherwise(F.array(token))
+
+    return F.transform(runs, expand)
+
+
 def word_tokens(c: ColumnOrName) -> Column:
     """Lower-cased word tokens in text order; a Han run becomes its overlapping pairs.
 
     A single Han character stays one token. This approximates Chinese word
     segmentation without a dictionary.
     """
-    runs = F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
+    return F.flatten(_words_by_run(c))
 
-    def expand(token: Column) -> Column:
-        is_han_pairable = token.rlike(HAN_RUN) & (F.length(token) >= F.lit(2))
-        return F.when(is_han_pairable, char_ngrams(token, 2)).otherwise(F.array(token))
 
-    return F.flatten(F.transform(runs, expand))
+def word_pairs(c: ColumnOrName) -> Column:
+    """Neighbouring words as structs of ``first`` and ``second``.
+
+    Within a Han run a pair of characters is followed by the next pair that
+    shares no character with it, so 环境不错 gives 环境 and 不错.
+    """
+
+    def pair(first: Column, second: Column) -> Column:
+        return F.struct(first.alias("first"), second.alias("second"))
+
+    def neighbours(runs: Column) -> Column:
+        within = F.flatten(F.transform(runs, lambda run: F.transform(run, lambda word, i: pair(word, F.get(run, i + 2)))))
+        across = F.transform(runs, lambda run, i: pair(F.element_at(run, -1), F.get(F.get(runs, i + 1), F.lit(0))))
+        return F.filter(F.concat(within, across), lambda p: p["second"].isNotNull())
+
+    return let(_words_by_run(c), neighbours)

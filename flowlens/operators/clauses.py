@@ -139,19 +139,15 @@ def term_weights(terms: DataFrame, by: Sequence[str], term: str = "term", max_wo
     )
 
 
-def collocations(
-    terms: DataFrame, by: Sequence[str], clause_key: Sequence[str], term: str = "term", order: str = "token_pos",
-    threshold: float = 30.0, min_count: int = 2,
-) -> DataFrame:
-    """Adjacent term pairs that a group uses as phrases, by Dunning's log-likelihood ratio.
+def collocations(pairs: DataFrame, stop_terms: DataFrame, by: Sequence[str], threshold: float = 30.0) -> DataFrame:
+    """Pairs of neighbouring words that a group uses as phrases, by Dunning's log-likelihood ratio.
 
-    Pairs are adjacent terms of one clause after filtering, so a phrase never
-    spans two clauses. For each pair the 2x2 table of "first word is w1" by
-    "second word is w2" over all the group's pairs gives the G statistic;
-    pairs above ``threshold`` seen at least ``min_count`` times are kept.
+    ``pairs`` has the neighbours ``first`` and ``second`` of the unfiltered text. Pairs with a stop
+    word or a number go, so no phrase reaches across a removed word. For each pair the 2x2 table of
+    "first word is w1" by "second word is w2" over all the group's pairs gives the G statistic;
+    pairs above ``threshold`` are kept.
     """
-    w = Window.partitionBy(*by, *clause_key).orderBy(order)
-    pairs = terms.select(*by, F.col(term).alias("w1"), F.lead(term).over(w).alias("w2")).where(F.col("w2").isNotNull())
+    pairs = filter_terms(filter_terms(pairs, stop_terms, "first", "w1"), stop_terms, "second", "w2")
     # The pair counts feed three marginal sums and the join back; storing them
     # once (in the shared checkpoint folder) keeps the token lineage from running four times.
     pair_counts = pairs.groupBy(*by, "w1", "w2").agg(F.count(F.lit(1)).alias("pair_count")).checkpoint()
@@ -174,9 +170,7 @@ def collocations(
         + cell(k21, k21 + k22, k11 + k21)
         + cell(k22, k21 + k22, k12 + k22)
     )
-    return t.select(*by, "w1", "w2", "pair_count", g.alias("llr")).where(
-        (F.col("llr") > threshold) & (F.col("pair_count") >= min_count)
-    )
+    return t.select(*by, "w1", "w2", "pair_count", g.alias("llr")).where(F.col("llr") > threshold)
 
 
 def map_column(df: DataFrame, col: str, fn: Callable[[object], object], return_type: T.DataType, out: str) -> DataFrame:

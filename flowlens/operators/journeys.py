@@ -17,7 +17,10 @@ history has to fit in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,19 +83,24 @@ def collapse_repeats(
     keep_first: bool = False,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     num_partitions: int | None = None,
+    only: str | None = None,
 ) -> DataFrame:
     """Keep the first row of each run of equal events.
 
     A row is kept when its predecessor of the same key exists and both names
     are non-null and differ. With ``keep_first`` a key's first row is kept
-    too when its name is non-null.
+    too when its name is non-null. With ``only`` just the runs of that event
+    collapse; all other rows with a predecessor stay, null names included.
     """
     indexed = _indexed(df, seq, num_partitions)
     near = neighbours(indexed, _IDX, seq.by, [seq.event], [-1], {-1: "_prev"}, bucket_rows)
     name = F.col(seq.event)
     prev = F.col("_prev")
     prev_name = prev.getField(seq.event)
-    differs = name.isNotNull() & prev_name.isNotNull() & (name != prev_name)
+    if only is None:
+        differs = name.isNotNull() & prev_name.isNotNull() & (name != prev_name)
+    else:
+        differs = ~(_is(name, only) & _is(prev_name, only))
     keep = differs | (prev.isNull() & name.isNotNull()) if keep_first else prev.isNotNull() & differs
     return near.where(keep).select(*df.columns)
 
@@ -136,28 +144,28 @@ def label_anchor_window(flagged: DataFrame, seq: EventSequence = TRACKER, anchor
     )
 
 
-def follower_pairs(context: DataFrame, seq: EventSequence = TRACKER, anchor: str = "boot") -> DataFrame:
-    """Adjacent follower pairs of the anchor window (sequence length 2 at depth 3).
+def follower_runs(
+    context: DataFrame, seq: EventSequence = TRACKER, anchor: str = "boot", depth: int = 3, lengths: Sequence[int] = (2,)
+) -> DataFrame:
+    """Runs of followers that stand directly one after another, for each of ``lengths``.
 
-    A pair is a row labelled ``near_target`` and the next kept row of the same
-    key when that row is also ``near_target``: not an anchor and at most three
-    steps after one. Steps 2-3 pairs, which do not start at the anchor, are
-    included, as the windowed definition implies.
+    A follower is a row other than the anchor, at most ``depth`` rows after one. Runs overlap and
+    need not start right after the anchor. Returns ``start_row_id``, the key, ``length`` and the
+    names as ``steps``. ``context`` must reach ``depth`` rows, and no length may be above it.
     """
-    name = F.col(seq.event)
+    if not all(1 <= length <= depth for length in lengths):
+        raise ValueError("a run has between 1 and depth steps")
 
-    def a(c: str) -> Column:
-        return _is(_name(c, seq), anchor)
-
-    this_near = ~_is(name, anchor) & (a("prev1") | a("prev2") | a("prev3"))
-    next_name = _name("next1", seq)
-    next_near = F.col("next1").isNotNull() & ~_is(next_name, anchor) & (a("prev1") | a("prev2"))
-    return context.where(this_near & next_near).select(
-        F.col(seq.tiebreak).alias("start_row_id"),
-        *[F.col(c) for c in seq.by],
-        name.alias("step_1"),
-        next_name.alias("step_2"),
-    )
+    def run(length: int) -> Column:
+        steps = [F.col(seq.event), *[_name(f"next{k}", seq) for k in range(1, length)]]
+        # The last step must be near the anchor as well, so the anchor is that much nearer to the first.
+        complete = reduce(or_, [_is(_name(f"prev{k}", seq), anchor) for k in range(1, depth - length + 2)])
+        for step in steps:
+            complete = complete & step.isNotNull() & ~_is(step, anchor)
+        return F.when(complete, F.struct(F.lit(length).alias("length"), F.array(*steps).alias("steps")))
+
+    runs = F.filter(F.array(*map(run, lengths)), lambda r: r.isNotNull())
+    return context.select(F.col(seq.tiebreak).alias("start_row_id"), *[F.col(c) for c in seq.by], F.inline(runs))
 
 
 def anchor_paths(
@@ -239,8 +247,9 @@ def journey_paths(
     keep_first: bool = False,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     num_partitions: int | None = None,
+    only: str | None = None,
 ) -> DataFrame:
     """Collapse, look ahead and return the complete anchor paths of ``events``."""
-    collapsed = collapse_repeats(events, seq, keep_first, bucket_rows, num_partitions)
+    collapsed = collapse_repeats(events, seq, keep_first, bucket_rows, num_partitions, only)
     context = anchor_context(collapsed, seq, depth, bucket_rows, num_partitions)
     return anchor_paths(context, seq, anchor, depth)

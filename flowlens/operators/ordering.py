@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.sequence import dense_index
 
+TOP_ROWS = 100_000  # slices that end before this position come from a top-k
 HASH_BUCKET_BITS = 20  # 2^20 ordered hash buckets; their count table stays small
 
 
@@ -28,7 +29,13 @@ def with_row_index(df: DataFrame, order_by: Sequence[Column | str], index_col: s
 
 
 def slice_rows(df: DataFrame, order_by: Sequence[Column | str], start: int, end: int, index_col: str = "row_index") -> DataFrame:
-    """Rows whose 0-based position lies in ``[start, end]``, both ends inclusive."""
+    """Rows whose 0-based position lies in ``[start, end]``, both ends inclusive.
+
+    Near the top a distributed top-k finds them; only deeper slices number the whole table.
+    """
+    if end < TOP_ROWS:
+        top = head(df, order_by, end + 1, index_col).withColumn(index_col, F.col(index_col).cast("long"))
+        return top.where(F.col(index_col).between(start, end))
     return with_row_index(df, order_by, index_col).where(F.col(index_col).between(start, end))
 
 

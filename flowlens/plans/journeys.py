@@ -21,6 +21,8 @@ ANCHOR = "boot"
 PAYMENT = "pay_success"
 SESSION_GAP_MINUTES = 30
 DEPTH = 3
+LONG_DEPTH = 5
+RUN_LENGTHS = (2, 3, 5)
 APP_SEQUENCE = J.EventSequence(by=("app_name", "client_id"), event="event_name", time="event_time", tiebreak="event_id")
 
 
@@ -42,9 +44,9 @@ def collapsed_event_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return collapsed.select("row_id", "clid", "event_name", "derived_tstamp")
 
 
-def _context(spark: SparkSession, base_dir: str) -> DataFrame:
+def _context(spark: SparkSession, base_dir: str, depth: int = DEPTH) -> DataFrame:
     collapsed = J.collapse_repeats(tracker_events(spark, base_dir), J.TRACKER)
-    return J.anchor_context(collapsed, J.TRACKER, DEPTH)
+    return J.anchor_context(collapsed, J.TRACKER, depth)
 
 
 def anchor_proximity_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +64,23 @@ def anchor_window_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_anchor_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every pair of adjacent follower events inside a boot window."""
-    return J.follower_pairs(_context(spark, base_dir), J.TRACKER, ANCHOR)
+    runs = J.follower_runs(_context(spark, base_dir), J.TRACKER, ANCHOR, DEPTH, [2])
+    return runs.select("start_row_id", "clid", F.col("steps")[0].alias("step_1"), F.col("steps")[1].alias("step_2"))
+
+
+def event_sequence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often clients go through each run of two, three and five events within five steps after a boot."""
+    runs = J.follower_runs(_context(spark, base_dir, LONG_DEPTH), J.TRACKER, ANCHOR, LONG_DEPTH, RUN_LENGTHS)
+    # Counting per client first keeps the number of distinct clients a plain count.
+    per_client = runs.groupBy("length", "steps", "clid").agg(F.count(F.lit(1)).alias("runs"))
+    counts = per_client.groupBy("length", "steps").agg(F.sum("runs").alias("occurrences"), F.count(F.lit(1)).alias("clients"))
+    steps = [F.get("steps", F.lit(k)).alias(f"step_{k + 1}") for k in range(max(RUN_LENGTHS))]
+    return counts.select("length", *steps, "occurrences", "clients")
+
+
+def journey_links_with_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted links of the boot flow when only repeated boots collapse, so repeated views stay visible."""
+    return J.flow_links(J.journey_paths(tracker_events(spark, base_dir), J.TRACKER, ANCHOR, DEPTH, only=ANCHOR))
 
 
 def anchor_paths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -332,3 +350,55 @@ links AS (
     UNION ALL SELECT app_name, s3, s4 FROM paths
 )
 SELECT app_name, source, target, CAST(count(*) AS BIGINT) AS value FROM links GROUP BY app_name, source, target"""
+
+EVENT_SEQUENCE_COUNTS_SQL = (
+    "WITH"
+    + _COLLAPSED
+    + """,
+near AS (
+    SELECT clid, derived_tstamp, row_id, event_name,
+        event_name <> 'boot' AND coalesce(bool_or(event_name = 'boot') OVER (
+            PARTITION BY clid ORDER BY derived_tstamp, row_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), false) AS follows
+    FROM collapsed
+),
+windows AS (
+    SELECT clid, length, list(event_name) OVER w2 AS two, list(follows) OVER w2 AS two_ok, list(event_name) OVER w3 AS three,
+        list(follows) OVER w3 AS three_ok, list(event_name) OVER w5 AS five, list(follows) OVER w5 AS five_ok
+    FROM near, (VALUES (2), (3), (5)) AS lengths(length)
+    WINDOW w2 AS (PARTITION BY clid, length ORDER BY derived_tstamp, row_id ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING),
+        w3 AS (PARTITION BY clid, length ORDER BY derived_tstamp, row_id ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING),
+        w5 AS (PARTITION BY clid, length ORDER BY derived_tstamp, row_id ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+),
+runs AS (
+    SELECT clid, length, CASE length WHEN 2 THEN two WHEN 3 THEN three ELSE five END AS steps,
+        CASE length WHEN 2 THEN two_ok WHEN 3 THEN three_ok ELSE five_ok END AS ok
+    FROM windows
+)
+SELECT length, steps[1] AS step_1, steps[2] AS step_2, steps[3] AS step_3, steps[4] AS step_4, steps[5] AS step_5,
+    count(*) AS occurrences, count(DISTINCT clid) AS clients
+FROM runs WHERE len(steps) = length AND list_bool_and(ok) GROUP BY ALL"""
+)
+
+JOURNEY_LINKS_WITH_REPEATS_SQL = (
+    "WITH"
+    + _DECODED
+    + """,
+previous AS (
+    SELECT *, lag(event_name) OVER w AS prev_name, lag(row_id) OVER w AS prev_id
+    FROM decoded WINDOW w AS (PARTITION BY clid ORDER BY derived_tstamp, row_id)
+),
+kept AS (
+    SELECT * FROM previous WHERE prev_id IS NOT NULL AND NOT coalesce(event_name = 'boot' AND prev_name = 'boot', false)
+),
+context AS (
+    SELECT event_name, lead(event_name, 1) OVER w AS n1, lead(event_name, 2) OVER w AS n2, lead(event_name, 3) OVER w AS n3
+    FROM kept WINDOW w AS (PARTITION BY clid ORDER BY derived_tstamp, row_id)
+),
+paths AS (SELECT * FROM context WHERE event_name = 'boot' AND n1 <> 'boot' AND n2 <> 'boot' AND n3 <> 'boot'),
+links AS (
+    SELECT 'boot' AS source, n1 || '_2' AS target FROM paths
+    UNION ALL SELECT n1 || '_2', n2 || '_3' FROM paths
+    UNION ALL SELECT n2 || '_3', n3 || '_4' FROM paths
+)
+SELECT source, target, count(*) AS value FROM links GROUP BY source, target"""
+)

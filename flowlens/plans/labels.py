@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.text import word_pairs
 from flowlens.operators import clauses as CL
 from flowlens.operators import sentiment as S
 from flowlens.plans.common import load, save_table
@@ -138,11 +139,14 @@ def label_share_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.class_shares(clause_label_completion(spark, base_dir), "label", "label_source")
 
 
-def _project_terms(labelled: DataFrame, stop_terms: DataFrame, sentiment: int = POSITIVE) -> DataFrame:
-    chosen = labelled.where((F.col("label") == sentiment) & F.col("project").isNotNull()).select(
+def _project_clauses(labelled: DataFrame, sentiment: int = POSITIVE) -> DataFrame:
+    return labelled.where((F.col("label") == sentiment) & F.col("project").isNotNull()).select(
         *CLAUSE_KEY, F.trim(F.col("project")).alias("project"), "comment"
     )
-    tokens = CL.clause_tokens(chosen, [*CLAUSE_KEY, "project"], text="comment")
+
+
+def _project_terms(labelled: DataFrame, stop_terms: DataFrame, sentiment: int = POSITIVE) -> DataFrame:
+    tokens = CL.clause_tokens(_project_clauses(labelled, sentiment), [*CLAUSE_KEY, "project"], text="comment")
     return CL.filter_terms(tokens, stop_terms)
 
 
@@ -166,9 +170,28 @@ def sentiment_term_weights_end_to_end(spark: SparkSession, base_dir: str) -> Dat
 
 
 def project_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Adjacent term pairs of each project's positive clauses scored by log-likelihood ratio."""
-    terms = _project_terms(_settled(spark, base_dir), load(spark, base_dir, "stop_terms"))
-    return CL.collocations(terms, ["project"], CLAUSE_KEY, threshold=10.0, min_count=2)
+    """Neighbouring words that each project's positive clauses use as phrases, by log-likelihood ratio."""
+    pairs = _project_clauses(_settled(spark, base_dir)).select("project", F.inline(word_pairs("comment")))
+    return CL.collocations(pairs, load(spark, base_dir, "stop_terms"), ["project"])
+
+
+def annotator_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far two annotators agree on clause sentiment beyond chance (Cohen's kappa), overall and per project."""
+    classes = range(3)
+    valid = load(spark, base_dir, "second_labels").where(F.col("label").isin(*classes))
+    second = valid.groupBy(*CLAUSE_KEY).agg(F.min("label").alias("other"), F.max("label").alias("_top")).where("other = _top")
+    projects = load(spark, base_dir, "comments").select("comment_id", F.trim("project").alias("project"))
+    both = _settled(spark, base_dir).select(*CLAUSE_KEY, "label").join(second, CLAUSE_KEY).join(projects, "comment_id", "left")
+    by_chance = sum(F.count_if(F.col("label") == k).cast("double") * F.count_if(F.col("other") == k) for k in classes)
+    counted = both.rollup("project").agg(
+        (1 - F.grouping("project")).cast("int").alias("level"), F.count(F.lit(1)).alias("clauses"),
+        F.count_if(F.col("label") == F.col("other")).alias("agreed"), by_chance.alias("s"),
+    )
+    n = F.col("clauses").cast("double")
+    return counted.select(
+        "level", "project", "clauses", "agreed", (F.col("agreed") / n).alias("agreement"),
+        F.when(n * n != F.col("s"), (n * F.col("agreed") - F.col("s")) / (n * n - F.col("s"))).alias("kappa"),
+    )
 
 
 _VALID = "SELECT DISTINCT * FROM clause_labels WHERE label IN (0, 1, 2)"
@@ -196,3 +219,23 @@ LABEL_CSV_ROUNDTRIP_SQL = "SELECT comment_id, clause_pos, city, project, comment
 POSITIVE_CLAUSE_SUBSET_SQL = f"WITH {_SETTLED} SELECT * FROM settled WHERE label = 1"
 
 NEGATIVE_CLAUSE_SUBSET_SQL = f"WITH {_SETTLED} SELECT * FROM settled WHERE label = 2"
+
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH {_SETTLED},
+second AS (
+    SELECT comment_id, clause_pos, min(label) AS other FROM second_labels WHERE label IN (0, 1, 2)
+    GROUP BY comment_id, clause_pos HAVING count(DISTINCT label) = 1
+),
+compared AS (
+    SELECT trim(c.project) AS project, s.label, o.other
+    FROM settled s JOIN second o USING (comment_id, clause_pos) LEFT JOIN comments c USING (comment_id)
+),
+levels AS (SELECT 1 AS level, * FROM compared UNION ALL SELECT 0, NULL, label, other FROM compared),
+counted AS (
+    SELECT level, project, count(*) AS n, count(*) FILTER (label = other) AS agreed,
+        count(*) FILTER (label = 0) * count(*) FILTER (other = 0) + count(*) FILTER (label = 1) * count(*) FILTER (other = 1)
+        + count(*) FILTER (label = 2) * count(*) FILTER (other = 2) AS s
+    FROM levels GROUP BY level, project
+)
+SELECT level, project, n AS clauses, agreed, agreed / n AS agreement, (n * agreed - s) / nullif(n * n - s, 0) AS kappa
+FROM counted"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import metrics as M
 from flowlens.operators import ordering
 from flowlens.operators.sequence import dense_index
-from flowlens.plans.common import load, tracker_events
+from flowlens.plans.common import load, save_table, tracker_events
 
 AS_OF = "2024-06-01"
 CHURN_GAP_DAYS = 14
@@ -205,7 +205,8 @@ def event_row_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_row_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tracker rows at index positions 1000 to 1999, end inclusive."""
-    return _tracker_index(spark, base_dir).where(F.col("row_index").between(1000, 1999))
+    rows = tracker_events(spark, base_dir).select("row_id", "clid", "derived_tstamp")
+    return ordering.slice_rows(rows, ["derived_tstamp", "row_id"], 1000, 1999).select("row_index", *rows.columns)
 
 
 def event_row_drop(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,6 +214,21 @@ def event_row_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordering.drop_rows(_tracker_index(spark, base_dir), "row_index", [0])
 
 
+def clean_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One standardised row per usable event, stored as a table; the others are stored apart with the reason.
+
+    Copies of an event are equal, so events are judged before copies go.
+    """
+    events = load(spark, base_dir, "app_events")
+    name = F.lower(F.trim("event_name"))
+    reason = F.when(F.col("event_time").isNull(), "no time").when(F.coalesce(name, F.lit("")) == "", "no name")
+    judged = events.withColumn("reason", reason)
+    save_table(judged.where("reason IS NOT NULL").dropDuplicates(["event_id"]), "event_quarantine")
+    duration = F.when(~F.isnan("duration") & (F.col("duration") >= 0), F.col("duration"))
+    usable = judged.where("reason IS NULL").drop("reason").withColumns({"event_name": name, "duration": duration})
+    return save_table(usable.dropDuplicates(["event_id"]), "clean_events")
+
+
 _PAID = "lower(trim(status)) = 'paid'"
 _UNIQUE_TIMED = """events AS (
     SELECT * FROM app_events WHERE event_time IS NOT NULL
@@ -419,3 +435,8 @@ EVENT_ROW_INDEX_SQL = f"WITH {_TRACKER_INDEX} SELECT * FROM indexed"
 EVENT_ROW_SLICE_SQL = f"WITH {_TRACKER_INDEX} SELECT * FROM indexed WHERE row_index BETWEEN 1000 AND 1999"
 
 EVENT_ROW_DROP_SQL = f"WITH {_TRACKER_INDEX} SELECT * FROM indexed WHERE row_index <> 0"
+
+CLEAN_EVENT_TABLE_SQL = """
+SELECT DISTINCT ON (event_id) * REPLACE (
+    lower(trim(event_name)) AS event_name, CASE WHEN NOT isnan(duration) AND duration >= 0 THEN duration END AS duration)
+FROM app_events WHERE event_time IS NOT NULL AND trim(event_name) <> ''"""

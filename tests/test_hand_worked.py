@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from flowlens.functions.randomness import entropy, ngram_repetition
+from flowlens.functions.text import word_pairs
+from flowlens.operators import journeys as J
 from flowlens.operators.approx import heavy_hitters
+from flowlens.operators.clauses import collocations
 from flowlens.operators.metrics import funnel
 from flowlens.operators.sentiment import embed_with
 from flowlens.plans import streams
@@ -57,3 +64,39 @@ def test_a_stream_reads_part_files_added_to_a_table_folder(spark, tmp_path):
     assert [r.revenue for r in streams.stream_campaign_revenue(spark, str(tmp_path)).collect()] == [2.0]
     pay(2, 3.5)
     assert [(r.paid_count, r.revenue) for r in streams.stream_campaign_revenue(spark, str(tmp_path)).collect()] == [(2, 5.5)]
+
+
+def test_neighbouring_words_share_no_character(spark):
+    df = spark.createDataFrame([("环境不错",), ("服务好",), ("nice view 很好",), ("one",), ("",), (None,)], "text string")
+    got = [r[0] and [tuple(p) for p in r[0]] for r in df.select(word_pairs("text")).collect()]
+    assert got == [[("环境", "不错")], [], [("nice", "view"), ("view", "很好")], [], [], None]
+
+
+def test_phrases_by_likelihood_ratio(spark):
+    texts = ["good view"] * 15 + ["bad road"] * 15 + ["view the sea"] * 20 + ["good 7 road"] * 9
+    pairs = spark.createDataFrame([("p", t) for t in texts], "project string, text string").select("project", F.inline(word_pairs("text")))
+    stops = spark.createDataFrame([("the",)], "term string")
+    got = {(r.w1, r.w2): (r.pair_count, r.llr) for r in collocations(pairs, stops, ["project"]).collect()}
+    # Two pairs of 15 that never mix: 2 * (15 ln 2 + 15 ln 2). No pair reaches across "the" or the number.
+    assert got == {pair: (15, pytest.approx(60 * math.log(2))) for pair in (("good", "view"), ("bad", "road"))}
+
+
+def test_runs_of_several_lengths_after_an_anchor(spark):
+    names = ["start", "boot", "a", "b", "c", "d", "boot", "a"]
+    df = spark.createDataFrame([("x", n, i, i) for i, n in enumerate(names)], "clid string, event_name string, derived_tstamp int, row_id int")
+    context = J.anchor_context(J.collapse_repeats(df), depth=3)
+    got = {(r.start_row_id, tuple(r.steps)) for r in J.follower_runs(context, depth=3, lengths=[2, 3]).collect()}
+    assert got == {(2, ("a", "b")), (3, ("b", "c")), (2, ("a", "b", "c"))}  # d is four steps away
+
+
+def test_only_repeated_anchors_collapse(spark):
+    names = ["start", "boot", "boot", "a", "a", None, None, "boot"]
+    df = spark.createDataFrame([("x", n, i, i) for i, n in enumerate(names)], "clid string, event_name string, derived_tstamp int, row_id int")
+    assert sorted(r.row_id for r in J.collapse_repeats(df, only="boot").collect()) == [1, 3, 4, 5, 6, 7]
+
+
+def test_randomness_scores(spark):
+    df = spark.createDataFrame([("aabb",), ("aaaa",), ("abcd",), ("abcabc",)], "text string")
+    got = [tuple(r) for r in df.select(entropy("text"), ngram_repetition("text")).collect()]
+    # Of their trigrams none repeats, both are aaa, none repeats, and abc makes two of four.
+    assert got == [(1.0, 0.0), (0.0, 1.0), (2.0, 0.0), (pytest.approx(math.log2(3)), 0.5)]

@@ -172,10 +172,11 @@ def test_completion_shares_and_end_to_end_weights(spark, sf_dir):
         assert all(0 < b.weight <= a.weight for a, b in zip(rows, rows[1:]))
 
 
-def test_collocations_score_adjacent_pairs(spark, sf_dir):
+def test_collocations_do_not_overlap(spark, sf_dir):
     df = L.project_collocations(spark, sf_dir)
-    assert df.where("llr <= 10 OR pair_count < 2").count() == 0
-    assert df.count() == df.select("project", "w1", "w2").distinct().count()
+    rows = df.collect()
+    assert rows and len({(r.project, r.w1, r.w2) for r in rows}) == len(rows)
+    assert all(r.llr > 30 for r in rows)
 
 
 def test_caller_encoder_and_segmenter_plug_in(spark):
