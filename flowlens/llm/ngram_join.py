@@ -104,16 +104,17 @@ def common_shingles(docs: DataFrame, id_col: str, text_col: str, size: int) -> D
 
 
 def necessary_entries(docs: DataFrame, id_col: str, text_col: str, size: int, common: np.ndarray) -> DataFrame:
-    """The matrix entries that any similar document must meet: ``shingle``, ``key``, ``common``, ``size`` and ``rest``.
+    """The matrix entries that any similar document must meet: ``shingle``, ``key``, ``common``, ``size``, ``later`` and ``rest``.
 
-    ``rest`` is the number of shingles of the set from this one on, in the order shared by all documents.
+    ``later`` is the number of shingles of the set that are not rare entries of this table. ``rest`` is
+    the number from this common shingle on, in the order shared by all documents, and 0 for a rare one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def cut(batches):
         seen = set()
         for _, sets, keys in _sets(batches, size):
-            first, owner, sizes, rest, often = [], [], [], [], []
+            first, owner, sizes, later, rest, often = [], [], [], [], [], []
             for own, key in zip(sets, keys):
                 if not len(own) or key in seen:
                     continue
@@ -122,15 +123,18 @@ def necessary_entries(docs: DataFrame, id_col: str, text_col: str, size: int, co
                 ordered = np.concatenate([own[~last], own[last]])
                 count = len(own) - _required(len(own)) + 1
                 first.append(ordered[:count])
-                often.append(np.arange(count) >= len(own) - int(last.sum()))
-                rest.append(np.arange(len(own), len(own) - count, -1, dtype=np.int32))
+                rare = min(count, len(own) - int(last.sum()))
+                place = np.arange(count, dtype=np.int32)
+                often.append(place >= rare)
+                later.append(np.full(count, len(own) - rare, dtype=np.int32))
+                rest.append(np.where(place >= rare, len(own) - place, 0).astype(np.int32))
                 owner.append(np.full(count, key, dtype=np.int64))
                 sizes.append(np.full(count, len(own), dtype=np.int32))
             if first:
-                columns = [np.concatenate(first).view(np.int64), *map(np.concatenate, (owner, often, sizes, rest))]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "key", "common", "size", "rest"])
+                columns = [np.concatenate(first).view(np.int64), *map(np.concatenate, (owner, often, sizes, later, rest))]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shingle", "key", "common", "size", "later", "rest"])
 
-    return _text(docs, id_col, text_col).mapInArrow(cut, "shingle long, key long, common boolean, size int, rest int")
+    return _text(docs, id_col, text_col).mapInArrow(cut, "shingle long, key long, common boolean, size int, later int, rest int")
 
 
 def whole_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -155,11 +159,15 @@ def confirmed(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> Da
     return links.select("a", "b").distinct().checkpoint()
 
 
+def _beyond() -> Column:
+    """The most shingles that a pair can share outside its necessary entries."""
+    return F.ceil(F.greatest("size_a", "size_b") * SIMILAR_PERCENT / F.lit(100)) - 1
+
+
 def _possible(pairs: DataFrame) -> DataFrame:
     """Drop pairs whose ``overlap`` within the necessary entries is too small for ``size_a`` and ``size_b``."""
-    beyond = F.ceil(F.greatest("size_a", "size_b") * SIMILAR_PERCENT / F.lit(100)) - 1
     needed = _least_overlap(F.col("size_a"), F.col("size_b"))
-    return pairs.where((F.least("size_a", "size_b") >= needed) & (F.col("overlap") + beyond >= needed))
+    return pairs.where((F.least("size_a", "size_b") >= needed) & (F.col("overlap") + _beyond() >= needed))
 
 
 def _relabelled(entries: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,19 +202,24 @@ def similar_sets(entries: DataFrame, sets_of: Callable[[DataFrame], DataFrame])
         group_of.select(F.col("key").alias("b"), F.col("group").alias("group_b")), "b"
     )
     entries = _relabelled(entries, between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    one = entries.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("key", "size", "rest", "group")])
-    other = entries.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "size", "rest", "group")])
+    sides = ("key", "size", "later", "rest", "group")
+    one = entries.select("shingle", "common", *[F.col(c).alias(f"{c}_a") for c in sides])
+    other = entries.select("shingle", "common", *[F.col(c).alias(f"{c}_b") for c in sides])
     needed = _least_overlap(F.col("size_a"), F.col("size_b"))
-    # From its first common shingle on, a similar pair has the whole overlap before it. Later common
-    # shingles leave less and less, so the rows made for a pair are those of its first ones.
-    rest = F.least("rest_a", "rest_b")
+    # Pairs with a common rare entry are found by their rare columns. The others have their whole
+    # overlap among the common shingles, from the first one that they share. The rows up to ``until``
+    # are enough to tell: what comes after it can't make up for fewer of them.
+    until = needed - F.floor((needed - _beyond() - 1) / 4)
+    by_common = (F.least("later_a", "later_b") >= needed) & (F.least("rest_a", "rest_b") >= until)
+    later = F.greatest("later_a", "later_b")
     product = (
-        one.join(other, "shingle")
-        .where((F.col("group_a") < F.col("group_b")) & (rest >= needed))
-        .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b")
-        .agg(F.count(F.lit(1)).alias("overlap"), F.min(rest).alias("rest"))
+        one.join(other, ["shingle", "common"])
+        .where((F.col("group_a") < F.col("group_b")) & (F.least("size_a", "size_b") >= needed) & (~F.col("common") | by_common))
+        .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b", later.alias("later"), "common")
+        .agg(F.count(F.lit(1)).alias("overlap"))
     )
-    candidates = product.where(F.col("overlap") + F.col("rest") - 1 >= needed)
+    left = F.when(F.col("common"), until - 1).otherwise(F.col("later"))
+    candidates = product.where(F.col("overlap") + left >= needed).select("a", "b").distinct()
     return links.unionByName(confirmed(candidates, sets_of))
 
 
@@ -230,7 +243,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         necessary_entries(docs, id_col, text_col, size, common)
         .withColumn("several", F.col("common") | (F.min("key").over(column) < F.max("key").over(column)))
         .where("several")
-        .select("shingle", "key", "size", "rest")
+        .select("shingle", "key", "common", "size", "later", "rest")
         .distinct()
         .checkpoint()
     )
