@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import normalized_status, week_start
+from flowlens.functions.columns import normalized_status, truncate_ntz, week_start
 from flowlens.operators.sequence import dense_index
 
 
@@ -99,6 +99,45 @@ def first_activity(events: DataFrame, client: str, ts: str) -> DataFrame:
     return events.where(F.col(ts).isNotNull()).groupBy(client).agg(F.min(ts).alias("first_ts"))
 
 
+def sessions(events: DataFrame, client: str, ts: str, key: str, event: str, goal: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client: a visit ends when the next event comes more than ``gap_minutes`` later.
+
+    Events are ordered by ``ts`` and ``key``; repeated deliveries of a key are exact copies and count
+    once, and events without a time are left out. Hours are split into visits on their own, and the
+    parts are then joined across hours, so no task needs more than an hour of one client's events and
+    a busy client costs a few rows per hour after that.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    hour = Window.partitionBy(client, "_hour").orderBy(ts, key)
+    timed = events.where(F.col(ts).isNotNull()).select(client, ts, key, event, truncate_ntz(ts, "hour").alias("_hour"))
+    once = timed.withColumn("_before", F.lag(key).over(hour)).where(~F.col("_before").eqNullSafe(F.col(key)))
+    starts = F.when(F.col(ts) > F.lag(ts).over(hour) + gap, 1).otherwise(0)
+    place = F.struct(ts, key)
+    parts = (
+        once.withColumn("_start", starts)
+        .withColumn("_part", F.sum("_start").over(hour))
+        .groupBy(client, "_hour", "_part")
+        .agg(
+            F.min(ts).alias("start_time"), F.max(ts).alias("end_time"), F.count(F.lit(1)).alias("events"),
+            F.min_by(event, place).alias("entry_event"), F.max_by(event, place).alias("exit_event"),
+            F.max(F.coalesce(F.col(event) == goal, F.lit(False))).alias("paid"),
+        )
+    )
+    in_order = Window.partitionBy(client).orderBy("start_time")
+    new_visit = F.when(F.col("start_time") <= F.lag("end_time").over(in_order) + gap, 0).otherwise(1)
+    return (
+        parts.withColumn("_start", new_visit)
+        .withColumn("visit_no", F.sum("_start").over(in_order))
+        .groupBy(client, "visit_no")
+        .agg(
+            F.min_by("entry_event", "start_time").alias("entry_event"), F.max_by("exit_event", "start_time").alias("exit_event"),
+            F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+            F.sum("events").alias("events"), F.max("paid").alias("paid"),
+        )
+        .select(client, "visit_no", "start_time", "end_time", "events", "entry_event", "exit_event", "paid")
+    )
+
+
 def weekly_retention(events: DataFrame, client: str, ts: str) -> DataFrame:
     """Share of each weekly cohort active in each following week (weeks start on Monday)."""
     timed = events.where(F.col(ts).isNotNull())

@@ -165,6 +165,23 @@ def predict(model: PipelineModel, df: DataFrame, text: str, out: str = "predicte
     return scored.withColumn(out, F.col("_prediction").cast("int")).drop(TOKENS, FEATURES, "_prediction")
 
 
+def predict_stream(model: PipelineModel, rows: DataFrame, text: str, out: str = "predicted") -> DataFrame:
+    """Like :func:`predict`, for a stream: the one-vs-rest model caches its input, which a stream can't do.
+
+    Its binary models are applied one by one instead, and the most confident one wins.
+    """
+    *features, one_vs_rest = model.stages
+    scored = with_tokens(rows, text)
+    for stage in features:
+        scored = stage.transform(scored)
+    margins = []
+    for k, binary in enumerate(one_vs_rest.models):
+        scored = binary.transform(scored, {binary.rawPredictionCol: f"_raw{k}", binary.predictionCol: f"_class{k}"})
+        margins.append(vector_to_array(f"_raw{k}")[1])
+    margin = F.array(*margins)
+    return scored.select(*rows.columns, (F.array_position(margin, F.array_max(margin)) - 1).cast("int").alias(out))
+
+
 def save_model(model: PipelineModel, path: str) -> PipelineModel:
     """Write the fitted model to ``path`` (which must not exist) and load it back from there."""
     model.write().save(path)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.columns import month_key
 from flowlens.functions.text import word_pairs
 from flowlens.operators import clauses as CL
 from flowlens.operators import sentiment as S
@@ -139,6 +140,17 @@ def label_share_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.class_shares(clause_label_completion(spark, base_dir), "label", "label_source")
 
 
+def project_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per project and month of submission, clauses by sentiment and their net balance from -1 to 1."""
+    months = load(spark, base_dir, "comments").select("comment_id", month_key("submitted_at").alias("month"))
+    labelled = clause_label_completion(spark, base_dir).where(F.col("project").isNotNull())
+    counted = labelled.join(months, "comment_id").groupBy(F.trim("project").alias("project"), "month").agg(
+        F.count(F.lit(1)).alias("clauses"),
+        *[F.count_if(F.col("label") == k).alias(name) for name, k in (("positive", POSITIVE), ("neutral", 0), ("negative", NEGATIVE))],
+    )
+    return counted.withColumn("net", (F.col("positive") - F.col("negative")) / F.col("clauses"))
+
+
 def _project_clauses(labelled: DataFrame, sentiment: int = POSITIVE) -> DataFrame:
     return labelled.where((F.col("label") == sentiment) & F.col("project").isNotNull()).select(
         *CLAUSE_KEY, F.trim(F.col("project")).alias("project"), "comment"

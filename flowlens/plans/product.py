@@ -214,6 +214,11 @@ def event_row_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordering.drop_rows(_tracker_index(spark, base_dir), "row_index", [0])
 
 
+def client_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every client's visits, parted by more than 30 minutes without an event."""
+    return M.sessions(_events(spark, base_dir), "client_id", "event_time", "event_id", "event_name", "pay_success")
+
+
 def clean_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """One standardised row per usable event, stored as a table; the others are stored apart with the reason.
 
@@ -436,6 +441,21 @@ EVENT_ROW_SLICE_SQL = f"WITH {_TRACKER_INDEX} SELECT * FROM indexed WHERE row_in
 
 EVENT_ROW_DROP_SQL = f"WITH {_TRACKER_INDEX} SELECT * FROM indexed WHERE row_index <> 0"
 
+CLIENT_SESSIONS_SQL = """
+WITH once AS (SELECT DISTINCT ON (event_id) * FROM app_events WHERE event_time IS NOT NULL),
+marked AS (
+    SELECT *, event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE AS later FROM once
+    WINDOW w AS (PARTITION BY client_id ORDER BY event_time, event_id)
+),
+numbered AS (
+    SELECT *, 1 + count(*) FILTER (later) OVER (PARTITION BY client_id ORDER BY event_time, event_id) AS visit_no FROM marked
+)
+SELECT client_id, visit_no, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS events,
+    list(event_name ORDER BY event_time, event_id)[1] AS entry_event,
+    list(event_name ORDER BY event_time, event_id)[-1] AS exit_event,
+    coalesce(bool_or(event_name = 'pay_success'), false) AS paid
+FROM numbered GROUP BY client_id, visit_no"""
+
 CLEAN_EVENT_TABLE_SQL = """
 SELECT DISTINCT ON (event_id) * REPLACE (
     lower(trim(event_name)) AS event_name, CASE WHEN NOT isnan(duration) AND duration >= 0 THEN duration END AS duration)

@@ -14,15 +14,18 @@ partitions and survives restarts with the checkpoint.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import truncate_ntz
 from flowlens.operators import clauses as CL
 from flowlens.operators import journeys as J
+from flowlens.operators import sentiment as S
 from flowlens.plans.comments import COMMENT_CLAUSE_TABLE_SQL
 from flowlens.plans.common import save_table
 from flowlens.plans.journeys import JOURNEY_FLOW_LINKS_SQL
+from flowlens.plans.labels import hand_label_load
 from flowlens.sources import decode_binary
 from flowlens.streaming import feeds
 
@@ -101,6 +104,25 @@ def stream_comment_clauses(
     return feeds.read_appended(spark, folder)
 
 
+def stream_comment_sentiment(
+    spark: SparkSession, base_dir: str, available_now: bool = True, interval: str | None = None
+) -> DataFrame:
+    """Clauses of newly submitted comments with the sentiment that the saved model gives them.
+
+    The first run trains the model on all hand labels and saves it beside the stream's progress.
+    Later runs load that model, so equal clauses get equal labels whenever they arrive.
+    """
+    job = "stream_comment_sentiment"
+    models = f"{feeds.job_folder(spark, job, base_dir)}/models"
+    if feeds.latest_version(spark, models) is None:
+        fitted = S.fit(S.linear_pipeline(), hand_label_load(spark, base_dir), "comment")
+        feeds.save_version(spark, models, fitted.save)
+    model = PipelineModel.load(feeds.latest_version(spark, models))
+    clauses = CL.clause_table(feeds.table_feed(spark, base_dir, "comments")).where(F.col("clause").isNotNull())
+    folder = _ingest(spark, base_dir, job, S.predict_stream(model, clauses, "clause", out="label"), available_now, interval)
+    return feeds.read_appended(spark, folder)
+
+
 def stream_journey_links(
     spark: SparkSession, base_dir: str, available_now: bool = True, interval: str | None = None
 ) -> DataFrame:

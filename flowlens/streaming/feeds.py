@@ -116,6 +116,14 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return None if best is None else best[1]
 
 
+def save_version(spark: SparkSession, table: str, save: Callable[[str], None]) -> None:
+    """Let ``save`` write a first version into a new folder of ``table``, which counts once it is complete."""
+    path = f"{table}/{VERSION_PREFIX}{0:012d}-{uuid.uuid4().hex}"
+    save(path)
+    fs, marker = _fs(spark, f"{path}/{DONE_MARKER}")
+    fs.create(marker).close()
+
+
 def read_latest(spark: SparkSession, table: str, empty: DataFrame) -> DataFrame:
     """The newest finished version of ``table``; ``empty`` (with the schema) before the first."""
     path = latest_version(spark, table)

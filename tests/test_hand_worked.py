@@ -14,9 +14,9 @@ from flowlens.functions.text import word_pairs
 from flowlens.operators import journeys as J
 from flowlens.operators.approx import heavy_hitters
 from flowlens.operators.clauses import collocations
-from flowlens.operators.metrics import funnel
+from flowlens.operators.metrics import funnel, sessions
 from flowlens.operators.sentiment import embed_with
-from flowlens.plans import streams
+from flowlens.plans import labels, streams
 from flowlens.session import fresh_output_path
 from flowlens.sources.files import read_csv, write_csv
 
@@ -100,3 +100,36 @@ def test_randomness_scores(spark):
     got = [tuple(r) for r in df.select(entropy("text"), ngram_repetition("text")).collect()]
     # Of their trigrams none repeats, both are aaa, none repeats, and abc makes two of four.
     assert got == [(1.0, 0.0), (0.0, 1.0), (2.0, 0.0), (pytest.approx(math.log2(3)), 0.5)]
+
+
+def test_visits_end_after_more_than_half_an_hour(spark):
+    rows = [
+        (1, "a", "23:50:00", "boot"), (1, "a", "23:50:00", "boot"), (2, "a", "23:59:00", None),  # one repeated delivery
+        (3, "b", "10:00:00", "boot"), (4, "b", "10:30:00", "pay"), (5, "b", "11:00:01", "boot"), (6, "b", "11:31:01", None),
+        (7, "b", None, "pay"),
+    ]
+    df = spark.createDataFrame(rows, "id int, client string, at string, event string")
+    df = df.withColumn("at", F.expr("to_timestamp_ntz('2024-03-01 ' || at)"))
+    night = spark.sql("SELECT 8 id, 'a' client, timestamp_ntz'2024-03-02 00:29:00' at, 'pay' event")
+    got = sessions(df.unionByName(night), "client", "at", "id", "event", "pay").orderBy("client", "visit_no").collect()
+    assert [(r.client, r.visit_no, f"{r.start_time:%H:%M:%S}", f"{r.end_time:%H:%M:%S}", *r[4:]) for r in got] == [
+        ("a", 1, "23:50:00", "00:29:00", 3, "boot", "pay", True),  # exactly 30 minutes, across midnight
+        ("b", 1, "10:00:00", "10:30:00", 2, "boot", "pay", True),
+        ("b", 2, "11:00:01", "11:00:01", 1, "boot", "boot", False),
+        ("b", 3, "11:31:01", "11:31:01", 1, None, None, False),
+    ]
+
+
+def test_streamed_sentiment_matches_hand_labels_and_resumes(spark, sf_dir):
+    got = streams.stream_comment_sentiment(spark, sf_dir)
+    again = streams.stream_comment_sentiment(spark, sf_dir)
+    assert again.count() == got.count() == got.select("comment_id", "clause_pos").distinct().count()
+    assert got.groupBy("clause").agg(F.countDistinct("label").alias("n")).where("n > 1").isEmpty()
+    hand = labels.hand_label_load(spark, sf_dir).select("comment_id", "clause_pos", F.col("label").alias("hand"))
+    assert got.join(hand, ["comment_id", "clause_pos"]).agg(F.avg((F.col("hand") == F.col("label")).cast("int"))).first()[0] > 0.8
+
+
+def test_monthly_sentiment_counts_every_clause_of_a_project(spark, sf_dir):
+    got = labels.project_sentiment_trend(spark, sf_dir)
+    assert got.where("positive + neutral + negative <> clauses or abs(net) > 1").isEmpty()
+    assert got.agg(F.sum("clauses")).first()[0] == labels.clause_label_completion(spark, sf_dir).where("project is not null").count()
