@@ -179,6 +179,24 @@ def test_personal_data_in_full_form(spark, nothing):
     assert find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_in_looser_form_is_added(spark):
+    # All addresses and numbers are made up.
+    rng, texts = random.Random(8), {}
+    for i in range(400):
+        card = "4" + "".join(rng.choices("0123456789", k=14))
+        card += next(d for d in "0123456789" if sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(card + d))) % 10 == 0)
+        words = _prose(i, 40)
+        words[10] = f"{words[10]}.{rng.randrange(99)}@mail{rng.randrange(9)}.example.com"
+        words[20], words[30] = f"+1 ({rng.randint(200, 999)}) 555-{rng.randrange(10**4):04}", card
+        texts[i] = " ".join(words)
+    loose = ["202-555-0147", "ann.lee7 at mail dot example dot org", "4111.1111.1111.1111"]
+    harmless = ["2024-03-17", "17.03.2024", "4111111111111112", "1.299.000"]
+    texts |= {1000 + i: " ".join([*_prose(i, 9), form, *_prose(i + 50, 9)]) for i, form in enumerate(loose + harmless)}
+    rows = find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).where("doc_id >= 1000").collect()
+    got = {r.doc_id - 1000: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in rows}
+    assert got == {i: [form] if form in loose else [] for i, form in enumerate(loose + harmless)}
+
+
 def test_main_text_keeps_the_article():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=x>Home</a></nav>
     <div class="ad">Buy the thing that is on sale now and get it for free with us</div><article><h1>A &amp; B</h1>
