@@ -3,7 +3,11 @@
 The first pass decides blocks that speak for themselves: those inside menus, footers, adverts and the
 like are dropped, blocks of many links are dropped, and long blocks with the usual share of stop words
 are text. In the second pass each undecided block, mostly a short one, takes the label of the nearest
-decided block of its own section.
+decided block of its own section. Where no block speaks for itself, as in languages without stop words
+here, the undecided ones are the text.
+
+Names such as "sidebar" or "comments" mark furniture, but wrappers of whole pages have them too ("has-sidebar").
+An element that holds most of the text is therefore no furniture by its name alone.
 """
 
 from __future__ import annotations
@@ -40,20 +44,42 @@ FURNITURE = re.compile(
     r"|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|search|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.IGNORECASE,
 )
+# Readers' comments can be longer than the article they follow.
+COMMENTARY = re.compile(r"(?<![a-z])(comments?|disqus|replies|reply)(?![a-z])", re.IGNORECASE)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 
 
+def _furniture(blocks: list[tuple[str, int, int, bool, int]], named: list[tuple[int, bool]]) -> list[bool]:
+    """For each element with a furniture name whether it, or one around it, is furniture; the first entry stands for the page."""
+    marked = any(section and not dropped for _, _, section, dropped, _ in blocks)
+    own = [0] * len(named)
+    for text, linked, section, dropped, inside in blocks:
+        if not dropped and (section or not marked):
+            own[inside] += max(0, len(text.split()) - linked)
+    within, before = list(own), [0] * len(named)
+    for i in range(len(named) - 1, 0, -1):
+        within[named[i][0]] += within[i]
+    furniture = [False] * len(named)
+    for i in range(1, len(named)):
+        parent, commentary = named[i]
+        before[i] = before[parent] + own[parent]  # words around the element that no other name claims
+        wrapper = 2 * within[i] > within[0] and not (commentary and before[i] >= LONG_WORDS)
+        furniture[i] = furniture[parent] or not wrapper
+    return furniture
+
+
 def _blocks(page: str):
     """Text blocks in page order: the text, its words inside links, its section, and whether it lies in page furniture."""
-    stack: list[tuple[str, bool, int]] = []  # name, furniture, section
+    stack: list[tuple[str, bool, int, int]] = []  # name, furniture by its tag, section, innermost element with a furniture name
+    named: list[tuple[int, bool]] = [(0, False)]  # the one around it, and whether it is named after comments
     parts: list[str] = []
     blocks, linked, in_link, sections, at = [], 0, False, 0, 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            blocks.append((text, linked, stack[-1][2] if stack else 0, bool(stack) and stack[-1][1]))
+            blocks.append((text, linked, stack[-1][2] if stack else 0, bool(stack) and stack[-1][1], stack[-1][3] if stack else 0))
         parts.clear()
         linked = 0
 
@@ -93,14 +119,18 @@ def _blocks(page: str):
                     del stack[depth:]
                     break
         elif name not in VOID and name not in INLINE and name != "p":
-            _, furniture, section = stack[-1] if stack else ("", False, 0)
+            _, dropped, section, inside = stack[-1] if stack else ("", False, 0, 0)
             if name in SECTIONS and not section:
                 sections += 1
                 section = sections
-            named = " ".join(NAMED.findall(tag[3]))
-            stack.append((name, furniture or name in DROPPED or (name not in ("html", "body") and bool(FURNITURE.search(named))), section))
+            names = " ".join(NAMED.findall(tag[3]))
+            if name not in ("html", "body") and FURNITURE.search(names):
+                named.append((inside, bool(COMMENTARY.search(names))))
+                inside = len(named) - 1
+            stack.append((name, dropped or name in DROPPED, section, inside))
     close()
-    return blocks
+    furniture = _furniture(blocks, named)
+    return [(text, linked, section, dropped or furniture[inside]) for text, linked, section, dropped, inside in blocks]
 
 
 def main_text(page: str | None) -> str:
@@ -131,11 +161,12 @@ def main_text(page: str | None) -> str:
                 near[i].append((abs(i - last[section]), not labels[last[section]]))
             elif labels[i] is not None and not furniture:
                 last[section] = i
+    spoken = {section for (_, _, section, _), label in zip(blocks, labels) if label}
     kept = []
     for i, (text, _, section, _) in enumerate(blocks):
         label = labels[i]
         if label is None:
-            label = not min(near[i])[1] if near[i] else bool(section)
+            label = section not in spoken or not min(near[i])[1]
         if label:
             kept.append(text)
     return "\n".join(kept)

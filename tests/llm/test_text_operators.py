@@ -207,6 +207,21 @@ def test_main_text_keeps_the_article():
     assert main_text(None) == main_text("") == main_text("<p") == ""
 
 
+def test_main_text_of_a_page_inside_a_wrapper_named_after_furniture():
+    story = "It is the story of a man who was in the town and did not know it."
+    side = "<div class='sidebar'><p>All of the news that you have to read on this day is here.</div>"
+    talk = "<div id='comments'>" + "<p>I think that this is the best story of all that I have read here." * 5 + "</div>"
+    for article in (f"<article><p>{story}<p>{story}</article>", f"<main><p>{story}<p>{story}{talk}</main>", f"<p>{story}<p>{story}"):
+        assert main_text(f"<body><div class='layout has-sidebar'>{article}{side}</div>") == f"{story}\n{story}"
+
+
+def test_main_text_without_known_stop_words_or_long_paragraphs():
+    text = "Pewnego dnia stary rybak wypłynął daleko na morze, choć wszyscy sąsiedzi odradzali mu tę podróż."
+    page = "<body><nav><a href=x>Start</a></nav><div><a href=y>Dalej</a></div><div><p>{}<p>{}</div><footer>Stopka</footer>"
+    assert main_text(page.format(text, "Koniec.")) == f"{text}\nKoniec."
+    assert main_text(page.format("Short one.", "Short two.")) == "Short one.\nShort two."
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [("c", 1, "ann", "Hi"), ("c", 2, "bob", "Yo"), ("c", 2, "bob", "Yo"), ("c", 0, "system", "Be kind"), ("c", 3, None, None), ("d", 1, "system", "x")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv string, turn int, who string, text string"), "conv", "turn", "who", "text").collect()
