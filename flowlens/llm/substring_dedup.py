@@ -1,9 +1,10 @@
-"""Passages that occur in more than one document, by content-defined chunking.
+"""Passages of over 50 words that occur in more than one document.
 
-A gear rolling hash cuts every text into small variable pieces. From each cut a chunk reaches to the
-first cut at least ``MIN_BYTES`` further on, so chunks overlap and a repeated passage gives the same
-chunks wherever it stands, whatever was inserted before it. Chunks are compared by 64-bit digest:
-a first pass counts digests, a second one returns to the texts only for those of several documents.
+Every window of ``MIN_WORDS`` words is named after the smallest hash of the shorter runs of words in it.
+Neighbouring windows mostly have the same name and equal windows always do, so a first pass counts few
+names and still misses no repeated window. A second pass returns to the texts for the windows whose name
+several documents have, and compares these by the 64-bit digest of their bytes. Overlapping repeated
+windows together are the whole passage, to the word.
 """
 
 from __future__ import annotations
@@ -13,42 +14,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.arrow_text import content_cuts, mix, powers, slices, utf8
+from flowlens.llm.arrow_text import NOT_SPACE, mix, powers, slices, utf8
 from flowlens.llm.key_filter import flagged, hash_flags
 from flowlens.session import ensure_checkpoint_dir
 from flowlens.sources import read_table
 
-MEAN_CUT_BYTES = 16
-MIN_BYTES = 112
-MIN_PASSAGE_BYTES = 200
-
-
-def _chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, row, start and end (bytes within the row) of every chunk of a slice of texts."""
+MIN_WORDS = 51
+RUN_WORDS = 26
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; Han characters, kana and Thai letters, written without spaces, are a word each."""
+    member = NOT_SPACE[data]
+    alone = (data >= 0xE3) & (data <= 0xE9)
+    alone[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    first = alone.copy()
+    first[1:] |= ~member[:-1]
+    first[3:] |= alone[:-3]
+    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+    first &= member
+    last = member.copy()
+    last[:-1] &= ~member[1:] | first[1:]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def _smallest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each ``size`` neighbouring values."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Name, digest, row, start and end (bytes within the row) of every window of a slice of texts."""
     data, offsets = utf8(column)
-    cuts = content_cuts(data, offsets, MEAN_CUT_BYTES)
-    starts = np.union1d(cuts, offsets[:-1])
-    starts = starts[starts < len(data)]
-    row = np.searchsorted(offsets, starts, side="right") - 1
-    at = np.searchsorted(cuts, starts + MIN_BYTES)
-    whole = at < len(cuts)
-    whole[whole] = cuts[at[whole]] <= offsets[row[whole] + 1]
-    starts, row, ends = starts[whole], row[whole], cuts[at[whole]]
+    start, end = _words(data, offsets) if len(data) else (offsets[:0], offsets[:0])
+    if len(start) < MIN_WORDS:
+        return (np.zeros(0, dtype=np.uint64),) * 2 + (np.zeros(0, dtype=np.int64),) * 3
     # One running sum over the slice gives the digest of any stretch of it.
     forward, back = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * forward[: len(data)], out=total[1:])
-    digest = mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
-    return digest, row, starts - offsets[row], ends - offsets[row]
+
+    def digests(size: int) -> np.ndarray:
+        a, b = start[: len(start) - size + 1], end[size - 1 :]
+        return mix((total[b] - total[a]) * back[a] + (b - a).astype(np.uint64))
+
+    names = _smallest(digests(RUN_WORDS), MIN_WORDS - RUN_WORDS + 1)
+    row = np.searchsorted(offsets, start, side="right") - 1
+    whole = row[: len(names)] == row[MIN_WORDS - 1 :]
+    row, a, b = row[: len(names)][whole], start[: len(names)][whole], end[MIN_WORDS - 1 :][whole]
+    return names[whole], digests(MIN_WORDS)[whole], row, a - offsets[row], b - offsets[row]
+
+
+def _first_in_row(row: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of its kind in its row."""
+    order = np.lexsort((value, row))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (row[order][1:] != row[order][:-1]) | (value[order][1:] != value[order][:-1])
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = new
+    return out
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every passage that a document shares with another one.
+    """Every passage of at least ``MIN_WORDS`` words that a document shares with another one.
 
-    A passage counts from ``MIN_PASSAGE_BYTES`` bytes between its first and last cut, which nearly all
-    passages of over 50 words have; what repeats only within one document does not count.
-    Returns a row per passage: ``id_col``, ``start_byte`` and ``end_byte`` in the UTF-8 text, and
-    ``is_copy``, false where the document of the smallest id holds it. Documents without shared
+    Passages are equal byte for byte, white space included; what repeats only within one document does
+    not count. Returns a row per passage: ``id_col``, ``start_byte`` and ``end_byte`` in the UTF-8 text,
+    and ``is_copy``, false where the document of the smallest id holds it. Documents without shared
     passages, null and short texts give no row. Rows with equal ids and texts are one document each.
     Other columns are not read.
     """
@@ -58,31 +95,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def count(batches):
         for piece in slices(batches, 1):
-            digest, row, _, _ = _chunks(piece.column(1))
-            per_document = np.unique(np.stack([row.astype(np.uint64), digest]), axis=1)[1] if len(digest) else digest
-            yield pa.RecordBatch.from_arrays([pa.array(per_document.view(np.int64))], names=["digest"])
+            name, _, row, _, _ = _windows(piece.column(1))
+            changed = np.ones(len(name), dtype=bool)
+            changed[1:] = (name[1:] != name[:-1]) | (row[1:] != row[:-1])
+            name, row = name[changed], row[changed]
+            yield pa.RecordBatch.from_arrays([pa.array(name[_first_in_row(row, name)].view(np.int64))], names=["name"])
 
-    repeated = rows.mapInArrow(count, "digest long").groupBy("digest").count().where("count > 1").select("digest").checkpoint()
-    flags = docs.sparkSession.sparkContext.broadcast(hash_flags(repeated, "digest"))
+    repeated = rows.mapInArrow(count, "name long").groupBy("name").count().where("count > 1")
+    flags = docs.sparkSession.sparkContext.broadcast(hash_flags(repeated, "name"))
 
     def find(batches):
         for piece in slices(batches, 1):
-            digest, row, start, end = _chunks(piece.column(1))
-            some = flagged(flags.value, digest)
-            columns = [piece.column(0).take(pa.array(row[some])), *(pa.array(x[some]) for x in (digest.view(np.int64), start, end))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "digest", "start", "end"])
-
-    chunks = rows.mapInArrow(find, f"id {kind}, digest long, start long, end long").join(repeated, "digest").checkpoint()
-    owner = chunks.groupBy("digest").agg(F.min("id").alias("owner")).checkpoint()
-    marked = chunks.join(owner, "digest").select("id", "start", "end", (~F.col("id").eqNullSafe(F.col("owner"))).alias("is_copy"))
-    # Overlapping chunks of one document are joined to whole passages.
+            name, digest, row, start, end = _windows(piece.column(1))
+            some = flagged(flags.value, name)
+            digest, row, start, end = digest[some], row[some], start[some], end[some]
+            columns = [piece.column(0).take(pa.array(row)), *map(pa.array, (digest.view(np.int64), start.astype(np.int32), end.astype(np.int32), _first_in_row(row, digest).astype(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "digest", "start", "end", "first"])
+
+    windows = rows.mapInArrow(find, f"id {kind}, digest long, start int, end int, first int")
+    owners = windows.groupBy("digest").agg(F.min("id").alias("owner"), F.sum("first").alias("documents")).where("documents > 1").select("digest", "owner").checkpoint()
+    marked = windows.join(owners, "digest").select("id", "start", "end", (~F.col("id").eqNullSafe(F.col("owner"))).alias("is_copy"))
+    # Overlapping windows of one document are joined to whole passages.
     order = Window.partitionBy("id", "is_copy").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = marked.withColumn("begins", F.when(F.col("start") <= reached, 0).otherwise(1))
     passages = begins.withColumn("passage", F.sum("begins").over(order)).groupBy("id", "is_copy", "passage")
-    found = passages.agg(F.min("start").alias("start_byte"), F.max("end").alias("end_byte"))
-    long_enough = F.col("end_byte") - F.col("start_byte") >= MIN_PASSAGE_BYTES
-    return found.where(long_enough).select(F.col("id").alias(id_col), "start_byte", "end_byte", "is_copy")
+    found = passages.agg(F.min("start").cast("long").alias("start_byte"), F.max("end").cast("long").alias("end_byte"))
+    return found.select(F.col("id").alias(id_col), "start_byte", "end_byte", "is_copy")
 
 
 def document_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

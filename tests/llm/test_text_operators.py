@@ -171,6 +171,22 @@ def test_repeated_passages_across_documents_only(spark, docs, nothing):
     assert repeated_passages(inside).count() == repeated_passages(nothing).count() == 0
 
 
+def test_every_shared_passage_of_over_50_words_is_found_whole(spark):
+    texts, expected = {}, set()
+    for i in range(0, 400, 2):
+        n = 50 + i % 8 // 2
+        shared = " ".join(word[:4] for word in _prose(1000 + i, n))
+        for k in (i, i + 1):
+            before = " ".join(_prose(2000 + k, 30)) + f" {k} "
+            texts[k] = f"{before}{shared} {-k - 1} " + " ".join(_prose(3000 + k, 30))
+            if n > 50:
+                expected.add((k, len(before), len(before) + len(shared), k > i))
+    found = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+    han = "".join(chr(0x4E00 + 7 * k) for k in range(60))  # a made-up text without spaces
+    assert repeated_passages(spark.createDataFrame([(1, "甲" + han), (2, "乙" + han)], "doc_id long, text string")).count() == 2
+
+
 def test_personal_data_in_full_form(spark, nothing):
     text = "é a.b@mail.example.com, 10.0.0.300 10.0.0.3 card 4111 1111 1111 1111 tel +1 (202) 555-0147."
     rows = find_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
