@@ -2,13 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents that stay, with the columns of
 ``documents``; the last returns the packed pieces. A stage sees only what the one before it kept.
-Rows that share a ``doc_id`` stay or go together, and rows without one are never dropped as
-duplicates or as contaminated. An empty table passes through every stage.
+Its ``docs`` are read from stored Parquet files, whose rows are told apart by their place there: every
+row stays or goes by itself, also where a ``doc_id`` is repeated or missing. An empty table passes
+through every stage.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +24,16 @@ from flowlens.session import fresh_output_path
 from flowlens.sources import read_table
 
 
-def _keep(docs: DataFrame, decisions: DataFrame, stays: str) -> DataFrame:
-    """Drop the documents of which no row in ``decisions`` stays."""
-    dropped = decisions.groupBy("doc_id").agg(F.bool_or(F.expr(stays)).alias("_stays")).where("not _stays")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _keep(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], stays: str) -> DataFrame:
+    """Drop the rows that do not stay by what ``decide`` says of each ``row_key``.
+
+    Row keys sort by ``doc_id``, rows without one last, and then by file and place in it.
+    """
+    file, at = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")
+    rows = docs.select("*", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", file, at).alias("row_key"))
+    dropped = decide(rows).where(f"not ({stays})").select("row_key.file", "row_key.at")
+    placed = rows.select(*docs.columns, F.col("row_key.file").alias("_file"), F.col("row_key.at").alias("_at"))
+    return placed.join(dropped, (F.col("_file") == F.col("file")) & (F.col("_at") == F.col("at")), "left_anti").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,17 +50,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with equal text."""
-    return _keep(docs, exact_duplicates(docs), "kept")
+    return _keep(docs, lambda rows: exact_duplicates(rows, "row_key"), "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of nearly equal texts."""
-    return _keep(docs, near_duplicates(docs), "doc_id = component_id")
+    first = "row_key.file = component_id.file and row_key.at = component_id.at"
+    return _keep(docs, lambda rows: near_duplicates(rows, "row_key"), first)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark passages in a twentieth of their words or more."""
-    return _keep(docs, contaminated_documents(docs, read_table(spark, sf_dir, "benchmark")), "not contaminated")
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _keep(docs, lambda rows: contaminated_documents(rows, benchmark, "row_key"), "not contaminated")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
