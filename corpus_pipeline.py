@@ -39,10 +39,10 @@ def _keep(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], stays: str)
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without any language (null, empty or no letter) and name the language where it was missing.
 
-    Without a single labelled text there is nothing to learn from; then all documents stay as they are.
+    Without a single labelled text there is nothing to learn from; then languages stay unnamed.
     """
     if docs.where(F.col("lang").isNotNull()).isEmpty():
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     model = train_language_model(docs, "text", "lang", F.col("doc_id"))
     named = identify_languages(docs, model, "text").where(F.col("lang_pred") != UNDETERMINED)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

@@ -37,3 +37,8 @@ def test_repeated_rows_and_rows_without_id_are_dropped_one_by_one(spark, odd_dir
         (stage(spark, docs, odd_dir) if stage else docs).write.parquet(path)
         docs = spark.read.parquet(path)
     assert sorted(map(tuple, docs.collect()), key=str) == sorted([(1, one), (None, two), rows[-1]], key=str)
+
+
+def test_texts_without_a_letter_are_dropped_from_unlabelled_tables_too(spark, odd_dir):
+    docs = spark.createDataFrame([(1, None, None), (2, "", None), (3, "12 !?\n", None), (4, "1\né", None), (5, "語", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, odd_dir).collect()} == {4, 5}
