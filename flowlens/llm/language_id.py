@@ -71,15 +71,20 @@ def _ngrams(piece: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def train_language_model(docs: DataFrame, text_col: str, lang_col: str, sample_key: Column, max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     """Fit the model on about ``max_docs`` labelled rows, chosen by the hash of ``sample_key``.
 
-    Rows without a language are ignored. Raises ``ValueError`` if no row has one.
+    Every language has an equal share of them; what rare ones leave goes to the others. Rows without a language are ignored. Raises ``ValueError`` if no row has one.
     """
     labelled = docs.where(F.col(lang_col).isNotNull())
     per_language = {r["lang"]: r["n"] for r in labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not per_language:
         raise ValueError("no labelled text to learn languages from")
     languages = sorted(per_language)
-    share = max_docs / sum(per_language.values())
-    chosen = labelled.where(F.pmod(F.xxhash64(sample_key), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    limits, left = [], max_docs
+    for k, name in enumerate(sorted(languages, key=per_language.get)):
+        taken = min(per_language[name], left / (len(languages) - k))
+        left -= taken
+        limits += [F.lit(name), F.lit(int(taken / per_language[name] * 1_000_000) + 1)]
+    limit = F.element_at(F.create_map(*limits), F.col(lang_col))
+    chosen = labelled.where(F.pmod(F.xxhash64(sample_key), F.lit(1_000_000)) < limit)
     index = {name: i for i, name in enumerate(languages)}
 
     def count(batches):

@@ -18,7 +18,7 @@ from flowlens.llm.components import connected_components
 from flowlens.llm.decontamination import contaminated_documents
 from flowlens.llm.exact_dedup import DOCUMENT_DUPLICATES_SQL, document_duplicates, exact_duplicates
 from flowlens.llm.html_text import main_text
-from flowlens.llm.language_id import document_languages
+from flowlens.llm.language_id import document_languages, train_language_model
 from flowlens.llm.ngram_join import near_duplicates
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.personal_data import find_personal_data
@@ -129,6 +129,14 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     assert sum(r.lang_pred == truth[r.doc_id] for r in held_out) >= 0.98 * len(held_out) > 100
 
 
+def test_a_rare_language_is_learned_from_all_its_texts(spark):
+    rows = [(i, "abc", "common") for i in range(5000)] + [(5000 + i, chr(0x4E00 + i) * 2, "rare") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(docs, "text", "lang", docs.doc_id, max_docs=200)
+    rare = model.log_prob[:, model.languages.index("rare")]
+    assert (rare > rare.min()).sum() >= 20
+
+
 def test_packed_pieces_hold_all_tokens_without_gaps(docs, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     rows = pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken").collect()
