@@ -47,11 +47,13 @@ def dense_index(
     order: Sequence[Column | str],
     index_col: str = "row_index",
     num_partitions: int | None = None,
+    only_for_order: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``index_col``, the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique column); ties would
-    be numbered arbitrarily.
+    be numbered arbitrarily. Columns in ``only_for_order``, such as long texts that
+    break ties, are sorted by but not kept.
 
     The range sampler is seeded per execution, so two executions of the same
     range shuffle can cut different boundaries. The numbered rows are therefore
@@ -67,6 +69,7 @@ def dense_index(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .drop(*only_for_order)
         .checkpoint(eager=True)
         .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
     )
@@ -81,6 +84,29 @@ def dense_index(
     )
 
 
+def group_positions(
+    df: DataFrame,
+    by: str,
+    order: Sequence[Column | str],
+    position_col: str = "position",
+    size_col: str = "group_rows",
+    only_for_order: Sequence[str] = (),
+) -> DataFrame:
+    """Add each row's 0-based position within its ``by`` group (null being one), and the group's size.
+
+    Same result as a row number and a count over a window per group, but a group of any size is
+    spread over many tasks: positions come from :func:`dense_index`, less the group's first index.
+    The stored table of groups meets the rows in a plain join, in which Spark splits a hot group.
+    """
+    placed = dense_index(df, [by, *order], "_index", only_for_order=only_for_order)
+    groups = placed.groupBy(F.col(by).alias("_group")).agg(F.min("_index").alias("_first"), F.count(F.lit(1)).alias(size_col)).checkpoint()
+    return (
+        placed.join(groups, F.col(by).eqNullSafe(F.col("_group")))
+        .withColumn(position_col, F.col("_index") - F.col("_first"))
+        .drop("_index", "_group", "_first")
+    )
+
+
 def neighbours(
     df: DataFrame,
     index_col: str,
