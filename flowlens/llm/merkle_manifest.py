@@ -53,7 +53,7 @@ def _ascend(nodes: DataFrame) -> list[DataFrame]:
         return pa.table([pa.array([x], kind) for x, kind in zip(above, block.select(["tree", "at", "n", "digest"]).schema.types)], names=["tree", "at", "n", "digest"])
 
     tables = [nodes]
-    while not tables[-1].where("n > 1").isEmpty():
+    while len(tables) == 1 or not tables[-1].where("n > 1").isEmpty():
         blocks = tables[-1].select("tree", "at", "n", "digest").groupBy("tree", F.shiftright("at", BLOCK_LEVELS))
         tables.append(blocks.applyInArrow(top, _NODE).checkpoint())
     return tables
