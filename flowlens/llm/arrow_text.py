@@ -158,3 +158,13 @@ def content_cuts(data: np.ndarray, offsets: np.ndarray, mean_bytes: int) -> np.n
     cut = np.flatnonzero(rolling < np.uint32((1 << 32) // mean_bytes)) + 1
     row = np.searchsorted(offsets, cut, side="left") - 1
     return np.union1d(cut[cut - offsets[row] > GEAR_WINDOW], ends)
+
+
+def least_nearby(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each ``size`` neighbouring values."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
