@@ -99,13 +99,15 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     Larsson and Sadakane's refinement: once suffixes are ordered by their first h bytes, the order of
     those that begin h bytes later orders them by 2 h, and only groups that still tie are sorted again.
     """
-    padded = np.append(data, np.zeros(8, dtype=np.uint8)).astype(np.uint64)
+    # To begin with, seven bytes in one number; its last byte puts a suffix that ends within them first.
+    padded = np.append(data, np.zeros(7, dtype=np.uint8)).astype(np.uint64)
     key = np.zeros(len(data), dtype=np.uint64)
-    for i in range(8):
+    for i in range(7):
         key = (key << np.uint64(8)) | padded[i : i + len(data)]
+    key = (key << np.uint64(8)) | np.minimum(np.arange(len(data), 0, -1), 7).astype(np.uint64)
     order = np.argsort(key)
     rank = np.zeros(len(data) + 1, dtype=np.int64)
-    slots, suffixes, key, reach = np.arange(len(data)), order, key[order], 8
+    slots, suffixes, key, reach = np.arange(len(data)), order, key[order], 7
     while True:
         new = np.append(True, key[1:] != key[:-1])
         first = np.flatnonzero(new)
