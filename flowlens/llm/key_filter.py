@@ -1,4 +1,4 @@
-"""A fixed-size filter of wanted keys, to drop most rows before an exact join shuffles them."""
+"""A filter of wanted keys of bounded size, to drop most rows before an exact join shuffles them."""
 
 from __future__ import annotations
 
@@ -7,29 +7,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23  # one megabyte of flags, whatever the number of keys
+MOST_BITS = 1 << 26
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+def _slot(key: Column, bits: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(bits))
 
 
 def _flag(slot: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
 
 
-def maybe_wanted(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+def maybe_wanted(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str, keys: int = 0) -> DataFrame:
     """Rows whose ``key`` may occur in ``wanted``: all that do, and a few that do not.
 
-    The filter is a table of at most ``FILTER_BITS / 64`` rows and is broadcast. With more keys
-    than flags it lets more rows through, so follow it with an exact join. Null keys are dropped.
+    The filter has ``FILTER_BITS`` flags, or eight for each of the ``keys`` expected, up to
+    ``MOST_BITS``; it is a table with a row for each 64 of them and is broadcast. With more keys than
+    flags it lets more rows through, so follow it with an exact join. Null keys are dropped.
     """
-    slot = _slot(F.col(wanted_key))
+    bits = min(MOST_BITS, max(FILTER_BITS, 1 << (8 * keys).bit_length()))
+    slot = _slot(F.col(wanted_key), bits)
     flags = (
         wanted.where(F.col(wanted_key).isNotNull())
         .groupBy(F.shiftright(slot, 6).alias("_word"))
         .agg(F.bit_or(_flag(slot)).alias("_flags"))
     )
-    mine = _slot(F.col(key))
+    mine = _slot(F.col(key), bits)
     return (
         rows.withColumn("_word", F.shiftright(mine, 6))
         .join(F.broadcast(flags), "_word")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.arrow_text import least_nearby, mix, powers, slices, utf8
+from flowlens.llm.key_filter import maybe_wanted
 from flowlens.session import ensure_checkpoint_dir
 from flowlens.sources import read_table
 
@@ -273,11 +274,13 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     seen = seen.mapInArrow(_occurrences, "a long, b long, name long, digest binary, lo int, hi int, twice boolean").checkpoint()
 
     repeated = seen.groupBy("name").agg(F.count(F.lit(1)).alias("stretches"), F.max("twice").alias("twice")).where("stretches > 1 or twice").select("name").checkpoint()
+    seen = maybe_wanted(seen, "name", repeated, "name", repeated.count())
     stretches = seen.join(repeated, "name").groupBy("name", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("a", "b", "lo", "hi")).alias("of")).checkpoint()
     shards = stretches.groupBy("name").agg(F.ceil(F.count(F.lit(1)) / shard_stretches).cast("int").alias("shards")).checkpoint()
     wanted = stretches.join(shards, "name").withColumn("shard", F.pmod(F.xxhash64("digest"), F.col("shards")).cast("int"))
     wanted = wanted.groupBy("of.a", "of.b").agg(F.collect_list(F.struct("name", "shard", "shards", "digest", "copies", "of.lo", "of.hi")).alias("wanted"))
-    content = texts.join(wanted, ["a", "b"]).select("text", "wanted").mapInArrow(_cut_out, "name long, shard int, shards int, digest binary, copies long, content binary")
+    sources = maybe_wanted(texts, "a", stretches.select("of.a"), "a", stretches.count())
+    content = sources.join(wanted, ["a", "b"]).select("text", "wanted").mapInArrow(_cut_out, "name long, shard int, shards int, digest binary, copies long, content binary")
     found = content.repartition("name", "shard").sortWithinPartitions("name", "shard").mapInArrow(_search_shards, _FOUND).checkpoint()
 
     across = found.where("windows is not null").groupBy("name", "part").applyInArrow(_merge, "digest binary, first int, last int")
