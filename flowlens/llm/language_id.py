@@ -54,7 +54,7 @@ def _ngrams(piece: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = _letters()[codes]
     keep = codes != 0
     has_letter = np.bincount(row[keep], minlength=len(piece)) > 0
-    keep[1:] |= keep[:-1]
+    keep[1:] |= keep[:-1] & (row[1:] == row[:-1])
     codes, row = codes[keep].astype(np.uint64), row[keep]
     buckets, rows = [], []
     for size in NGRAM_SIZES:
@@ -69,14 +69,15 @@ def _ngrams(piece: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train_language_model(docs: DataFrame, text_col: str, lang_col: str, sample_key: Column, max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
-    """Fit the model on about ``max_docs`` labelled rows, chosen by the hash of ``sample_key``.
+    """Fit the model on about ``max_docs`` labelled rows, chosen by the hash of ``sample_key`` and text.
 
-    Every language has an equal share of them; what rare ones leave goes to the others. Rows without a language are ignored. Raises ``ValueError`` if no row has one.
+    Every language has an equal share of them; what rare ones leave goes to the others. Rows without a
+    language are ignored. If no row has one, the model knows no language.
     """
     labelled = docs.where(F.col(lang_col).isNotNull())
     per_language = {r["lang"]: r["n"] for r in labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not per_language:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), dtype=np.float32), np.zeros(0))
     languages = sorted(per_language)
     limits, left = [], max_docs
     for k, name in enumerate(sorted(languages, key=per_language.get)):
@@ -84,7 +85,7 @@ def train_language_model(docs: DataFrame, text_col: str, lang_col: str, sample_k
         left -= taken
         limits += [F.lit(name), F.lit(int(taken / per_language[name] * 1_000_000) + 1)]
     limit = F.element_at(F.create_map(*limits), F.col(lang_col))
-    chosen = labelled.where(F.pmod(F.xxhash64(sample_key), F.lit(1_000_000)) < limit)
+    chosen = labelled.where(F.pmod(F.xxhash64(sample_key, F.col(text_col)), F.lit(1_000_000)) < limit)
     index = {name: i for i, name in enumerate(languages)}
 
     def count(batches):
@@ -115,11 +116,14 @@ def train_language_model(docs: DataFrame, text_col: str, lang_col: str, sample_k
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str, keep: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language, to the columns ``keep`` (default: all).
 
-    A text that is null, empty or without any letter gets ``und`` and score 0. Of equally likely
+    A text that is null, empty or without any letter gets ``und`` and score 0, as do all texts if the
+    model knows no language. An empty table gives an empty result. Of equally likely
     languages the first in alphabetical order is taken. Existing columns of these two names are
     replaced.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score")]
+    if not model.languages:
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):

@@ -18,7 +18,7 @@ from flowlens.llm.components import connected_components
 from flowlens.llm.decontamination import contaminated_documents
 from flowlens.llm.exact_dedup import DOCUMENT_DUPLICATES_SQL, document_duplicates, exact_duplicates
 from flowlens.llm.html_text import main_text
-from flowlens.llm.language_id import document_languages, train_language_model
+from flowlens.llm.language_id import document_languages, identify_languages, train_language_model
 from flowlens.llm.ngram_join import near_duplicates
 from flowlens.llm.packing import pack_documents
 from flowlens.llm.personal_data import find_personal_data
@@ -137,6 +137,27 @@ def test_a_rare_language_is_learned_from_all_its_texts(spark):
     assert (rare > rare.min()).sum() >= 20
 
 
+def test_languages_of_odd_rows(spark):
+    rows = [(None, "abc abd", "a", "x")] * 300 + [(1, "xyz xyy", "b", "x"), (2, None, "b", "x"), (3, None, None, "x"), (4, " 12", None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string").coalesce(1)
+    model = train_language_model(docs, "text", "lang", docs.doc_id)
+    named = {(r.doc_id, r.text): (r.lang_pred, r.score > 0.5) for r in identify_languages(docs, model, "text").collect()}
+    assert named == {(None, "abc abd"): ("a", True), (1, "xyz xyy"): ("b", True), (2, None): ("und", False), (3, None): ("und", False), (4, " 12"): ("und", False)}
+    for some in (docs.limit(0), docs.where("doc_id > 2")):  # nothing at all, and nothing to learn from
+        blank = train_language_model(some, "text", "lang", some.doc_id)
+        assert {r.lang_pred for r in identify_languages(some, blank, "text").collect()} == ({"und"} if some.count() else set())
+
+
+def test_a_language_score_does_not_depend_on_the_row_before(spark):
+    labelled = spark.createDataFrame([(1, "abc", "a"), (2, "bcd", "b")], "doc_id long, text string, lang string")
+    model = train_language_model(labelled, "text", "lang", labelled.doc_id)
+    scores = set()
+    for before in ("ends in a letter", "ends in 1"):
+        both = spark.createDataFrame([(before,), (" bc d",)], "text string").coalesce(1)
+        scores |= {r.score for r in identify_languages(both, model, "text").where("text = ' bc d'").collect()}
+    assert len(scores) == 1
+
+
 def test_packed_pieces_hold_all_tokens_without_gaps(docs, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     rows = pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken").collect()
