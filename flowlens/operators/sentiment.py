@@ -24,9 +24,9 @@ import numpy as np
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, OneVsRest
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,6 +182,25 @@ def predict_stream(model: PipelineModel, rows: DataFrame, text: str, out: str =
     return scored.select(*rows.columns, (F.array_position(margin, F.array_max(margin)) - 1).cast("int").alias(out))
 
 
+def classify_vectors(train: DataFrame, rows: DataFrame, vector: str, label: str, out: str, max_iter: int = 50, reg: float = 1e-4) -> DataFrame:
+    """``rows`` with the class that a multinomial logistic regression on dense vectors gives them.
+
+    The classes are learned in one fit on ``train``, which should be a stored table: each step of the
+    solver reads it. Without training rows the class is null.
+    """
+    parts = -(-train.count() // TRAIN_ROWS_PER_PARTITION)
+    if not parts:
+        return rows.withColumn(out, F.lit(None).cast("int"))
+    known = train.select(array_to_vector(vector).alias(FEATURES), F.col(label).cast("double").alias("_label")).coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        solver = LogisticRegression(family="multinomial", featuresCol=FEATURES, labelCol="_label", predictionCol="_class", maxIter=max_iter, regParam=reg)
+        model = solver.fit(known)
+    finally:
+        known.unpersist()
+    scored = model.transform(rows.withColumn(FEATURES, array_to_vector(vector)))
+    return scored.select(*rows.columns, F.col("_class").cast("int").alias(out))
+
+
 def save_model(model: PipelineModel, path: str) -> PipelineModel:
     """Write the fitted model to ``path`` (which must not exist) and load it back from there."""
     model.write().save(path)

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import month_key
+from flowlens.functions.encoders import ngram_encoder
 from flowlens.functions.text import word_pairs
 from flowlens.operators import clauses as CL
 from flowlens.operators import sentiment as S
+from flowlens.operators.words import learn_words, word_divider
 from flowlens.plans.common import load, save_table
 from flowlens.session import fresh_output_path
 from flowlens.sources import read_csv, write_csv
@@ -28,6 +30,7 @@ CLAUSE_KEY = ["comment_id", "clause_pos"]
 POSITIVE = 1
 NEGATIVE = 2
 MAX_TERMS = 200
+ENCODER_DIM = 96
 LABEL_COLUMNS = ["comment_id", "clause_pos", "city", "project", "comment", "label"]
 
 
@@ -85,6 +88,30 @@ def clause_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.embed(clauses.select(*CLAUSE_KEY, "clause"), "clause").select(*CLAUSE_KEY, "embedding")
 
 
+def clause_embedding_with_encoder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clause vectors from an encoder, and on held-out hand labels its class beside that of the lexical vectors.
+
+    One classifier per kind of vector learns from the hand labels of even comment ids; those of odd ids
+    are predicted. Both accuracies are stored in the work folder. To use a pretrained model, hand
+    :func:`encoded_clauses` its encoder.
+    """
+    return encoded_clauses(load(spark, base_dir, "comments"), _settled(spark, base_dir), ngram_encoder(ENCODER_DIM), ENCODER_DIM)
+
+
+def encoded_clauses(comments: DataFrame, settled: DataFrame, make_encoder, dim: int) -> DataFrame:
+    """A vector of length ``dim`` per clause, with ``label``, ``encoder_label`` and ``lexical_label`` where held out."""
+    hand = S.embed(S.embed_with(settled.select(*CLAUSE_KEY, "comment", "label"), "comment", make_encoder, dim, "encoded"), "comment", out="lexical")
+    train, held = S.holdout_split(save_table(hand.drop("comment"), "clause_label_vectors"))
+    for vector in ("encoded", "lexical"):
+        held = S.classify_vectors(train, held, vector, "label", f"{vector}_label")
+    held = held.select(*CLAUSE_KEY, "label", F.col("encoded_label").alias("encoder_label"), "lexical_label").checkpoint()
+    accuracy = [F.avg((F.col(c) == F.col("label")).cast("double")).alias(c) for c in ("encoder_label", "lexical_label")]
+    save_table(held.agg(F.count(F.lit(1)).alias("clauses"), *accuracy), "clause_encoder_accuracy")
+    clauses = CL.clause_table(comments).where(F.col("clause").isNotNull()).select(*CLAUSE_KEY, "clause")
+    vectors = S.embed_with(clauses, "clause", make_encoder, dim).drop("clause")
+    return vectors.join(held, CLAUSE_KEY, "left")
+
+
 def _holdout(spark: SparkSession, base_dir: str, pipeline) -> DataFrame:
     train, held = S.holdout_split(_settled(spark, base_dir))
     model = S.fit(pipeline, train, "comment")
@@ -168,6 +195,14 @@ def project_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return CL.term_weights(terms, ["project"], max_words=MAX_TERMS)
 
 
+def project_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Like :func:`project_term_weights`, with whole words of a vocabulary learned from all comments."""
+    clauses = CL.clause_table(load(spark, base_dir, "comments"))
+    words_of = word_divider(learn_words(clauses, "clause"))
+    words = words_of(_project_clauses(_settled(spark, base_dir)), "comment")
+    return CL.term_weights(CL.filter_terms(words, load(spark, base_dir, "stop_terms")), ["project"], max_words=MAX_TERMS)
+
+
 def negative_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per project, the 200 most frequent terms of hand-labelled negative clauses, weighted."""
     terms = _project_terms(_settled(spark, base_dir), load(spark, base_dir, "stop_terms"), NEGATIVE)
