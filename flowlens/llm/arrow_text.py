@@ -140,6 +140,16 @@ def _gear() -> np.ndarray:
 GEAR_WINDOW = 16
 
 
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """A gear rolling hash at every byte, over it and the 15 bytes before."""
+    rolling = _gear()[data]
+    for step in (1, 2, 4, 8):
+        earlier = rolling[:-step] << np.uint32(step)
+        rolling = rolling.copy()
+        rolling[step:] += earlier
+    return rolling
+
+
 def content_cuts(data: np.ndarray, offsets: np.ndarray, mean_bytes: int) -> np.ndarray:
     """Ends of content-defined chunks, by a gear rolling hash over the last 16 bytes.
 
@@ -150,11 +160,7 @@ def content_cuts(data: np.ndarray, offsets: np.ndarray, mean_bytes: int) -> np.n
     ends = offsets[1:][offsets[1:] > offsets[:-1]]
     if not len(data):
         return ends
-    rolling = _gear()[data]
-    for step in (1, 2, 4, 8):
-        earlier = rolling[:-step] << np.uint32(step)
-        rolling = rolling.copy()
-        rolling[step:] += earlier
+    rolling = gear_hashes(data)
     cut = np.flatnonzero(rolling < np.uint32((1 << 32) // mean_bytes)) + 1
     row = np.searchsorted(offsets, cut, side="left") - 1
     return np.union1d(cut[cut - offsets[row] > GEAR_WINDOW], ends)

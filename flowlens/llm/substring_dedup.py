@@ -1,10 +1,11 @@
 """Passages of over 50 words that occur in more than one document.
 
-Every window of ``MIN_WORDS`` words is named after the smallest hash of the shorter runs of words in it.
-Neighbouring windows mostly have the same name and equal windows always do, so a first pass counts few
-names and still misses no repeated window. A second pass returns to the texts for the windows whose name
-several documents have, and compares these by the 64-bit digest of their bytes. Overlapping repeated
-windows together are the whole passage, to the word.
+Texts are cut into chunks of varying length where a gear rolling hash is smallest, so that a passage is
+cut at the same places whatever was inserted before it. Of every window of ``MIN_WORDS`` words the chunk
+in its middle runs from the smallest hash of the window's first half to that of its second; neighbouring
+windows mostly have the same chunk, and equal windows always do. Chunks are deduplicated by digest. Then
+only windows around a repeated chunk are compared, by the 64-bit digest of their bytes, to find where the
+passage begins and ends. Overlapping repeated windows together are the whole passage, to the word.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.arrow_text import NOT_SPACE, mix, powers, slices, utf8
+from flowlens.llm.arrow_text import NOT_SPACE, gear_hashes, least_nearby, mix, powers, slices, utf8
 from flowlens.llm.key_filter import flagged, hash_flags
 from flowlens.session import ensure_checkpoint_dir
 from flowlens.sources import read_table
 
 MIN_WORDS = 51
-RUN_WORDS = 26
+# The hash at a byte looks back 15 bytes; eight words with a space or a letter of three bytes each cover them.
+_CUTS = ((8, 30), (30, MIN_WORDS))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,18 +40,8 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _smallest(values: np.ndarray, size: int) -> np.ndarray:
-    """The smallest of each ``size`` neighbouring values."""
-    reach = 1
-    while reach < size:
-        step = min(reach, size - reach)
-        values = np.minimum(values[:-step], values[step:])
-        reach += step
-    return values
-
-
 def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Name, digest, row, start and end (bytes within the row) of every window of a slice of texts."""
+    """Digest of the chunk, digest, row, start and end (bytes within the row) of every window of a slice of texts."""
     data, offsets = utf8(column)
     start, end = _words(data, offsets) if len(data) else (offsets[:0], offsets[:0])
     if len(start) < MIN_WORDS:
@@ -59,15 +51,20 @@ def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * forward[: len(data)], out=total[1:])
 
-    def digests(size: int) -> np.ndarray:
-        a, b = start[: len(start) - size + 1], end[size - 1 :]
+    def digests(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mix((total[b] - total[a]) * back[a] + (b - a).astype(np.uint64))
 
-    names = _smallest(digests(RUN_WORDS), MIN_WORDS - RUN_WORDS + 1)
+    # Per word, its smallest hash and, in the lower half of the number, where that is.
+    hashes = (gear_hashes(data).astype(np.uint64) << np.uint64(32)) | np.arange(len(data), dtype=np.uint64)
+    hashes = np.append(hashes, np.uint64(0))
+    least = np.minimum.reduceat(hashes, np.stack([start, end], axis=1).ravel())[::2]
+    count = len(start) - MIN_WORDS + 1
+    first, second = (least_nearby(least, stop - begin)[begin : begin + count] & np.uint64(0xFFFFFFFF) for begin, stop in _CUTS)
     row = np.searchsorted(offsets, start, side="right") - 1
-    whole = row[: len(names)] == row[MIN_WORDS - 1 :]
-    row, a, b = row[: len(names)][whole], start[: len(names)][whole], end[MIN_WORDS - 1 :][whole]
-    return names[whole], digests(MIN_WORDS)[whole], row, a - offsets[row], b - offsets[row]
+    whole = row[:count] == row[MIN_WORDS - 1 :]
+    row, a, b = row[:count][whole], start[:count][whole], end[MIN_WORDS - 1 :][whole]
+    chunks = digests(first[whole].astype(np.int64), second[whole].astype(np.int64))
+    return chunks, digests(a, b), row, a - offsets[row], b - offsets[row]
 
 
 def _first_in_row(row: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -85,41 +82,43 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Passages are equal byte for byte, white space included; what repeats only within one document does
     not count. Returns a row per passage: ``id_col``, ``start_byte`` and ``end_byte`` in the UTF-8 text,
-    and ``is_copy``, false where the document of the smallest id holds it. Documents without shared
-    passages, null and short texts give no row. Rows with equal ids and texts are one document each.
-    Other columns are not read.
+    and ``is_copy``, false where the document of the smallest id (null last) holds it. Documents without
+    shared passages, null and short texts give no row. Every row is a document, also with a null or
+    repeated id; rows are told apart by their place in ``docs``, which should be a stored table. Other
+    columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("doc"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def count(batches):
         for piece in slices(batches, 1):
-            name, _, row, _, _ = _windows(piece.column(1))
-            changed = np.ones(len(name), dtype=bool)
-            changed[1:] = (name[1:] != name[:-1]) | (row[1:] != row[:-1])
-            name, row = name[changed], row[changed]
-            yield pa.RecordBatch.from_arrays([pa.array(name[_first_in_row(row, name)].view(np.int64))], names=["name"])
+            chunk, _, row, _, _ = _windows(piece.column(1))
+            changed = np.ones(len(chunk), dtype=bool)
+            changed[1:] = (chunk[1:] != chunk[:-1]) | (row[1:] != row[:-1])
+            chunk, row = chunk[changed], row[changed]
+            yield pa.RecordBatch.from_arrays([pa.array(chunk[_first_in_row(row, chunk)].view(np.int64))], names=["chunk"])
 
-    repeated = rows.mapInArrow(count, "name long").groupBy("name").count().where("count > 1")
-    flags = docs.sparkSession.sparkContext.broadcast(hash_flags(repeated, "name"))
+    repeated = rows.mapInArrow(count, "chunk long").groupBy("chunk").count().where("count > 1")
+    flags = docs.sparkSession.sparkContext.broadcast(hash_flags(repeated, "chunk"))
 
     def find(batches):
         for piece in slices(batches, 1):
-            name, digest, row, start, end = _windows(piece.column(1))
-            some = flagged(flags.value, name)
+            chunk, digest, row, start, end = _windows(piece.column(1))
+            some = flagged(flags.value, chunk)
             digest, row, start, end = digest[some], row[some], start[some], end[some]
-            columns = [piece.column(0).take(pa.array(row)), *map(pa.array, (digest.view(np.int64), start.astype(np.int32), end.astype(np.int32), _first_in_row(row, digest).astype(np.int32)))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "digest", "start", "end", "first"])
+            at = pa.array(row)
+            columns = [piece.column(0).take(at), piece.column(2).take(at), *map(pa.array, (digest.view(np.int64), start.astype(np.int32), end.astype(np.int32), _first_in_row(row, digest).astype(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "doc", "digest", "start", "end", "first"])
 
-    windows = rows.mapInArrow(find, f"id {kind}, digest long, start int, end int, first int")
-    owners = windows.groupBy("digest").agg(F.min("id").alias("owner"), F.sum("first").alias("documents")).where("documents > 1").select("digest", "owner").checkpoint()
-    marked = windows.join(owners, "digest").select("id", "start", "end", (~F.col("id").eqNullSafe(F.col("owner"))).alias("is_copy"))
+    windows = rows.mapInArrow(find, f"id {kind}, doc long, digest long, start int, end int, first int")
+    owners = windows.groupBy("digest").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc")).alias("owner"), F.sum("first").alias("documents")).where("documents > 1").select("digest", "owner.doc").withColumnRenamed("doc", "owner").checkpoint()
+    marked = windows.join(owners, "digest").select("id", "doc", "start", "end", (F.col("doc") != F.col("owner")).alias("is_copy"))
     # Overlapping windows of one document are joined to whole passages.
-    order = Window.partitionBy("id", "is_copy").orderBy("start", "end")
+    order = Window.partitionBy("doc", "is_copy").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = marked.withColumn("begins", F.when(F.col("start") <= reached, 0).otherwise(1))
-    passages = begins.withColumn("passage", F.sum("begins").over(order)).groupBy("id", "is_copy", "passage")
+    passages = begins.withColumn("passage", F.sum("begins").over(order)).groupBy("id", "doc", "is_copy", "passage")
     found = passages.agg(F.min("start").cast("long").alias("start_byte"), F.max("end").cast("long").alias("end_byte"))
     return found.select(F.col("id").alias(id_col), "start_byte", "end_byte", "is_copy")
 
