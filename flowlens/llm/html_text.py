@@ -1,19 +1,21 @@
 """Main text of web pages by two passes of rules over their blocks.
 
 The first pass decides blocks that speak for themselves: those inside menus, footers, adverts and the
-like are dropped, blocks of many links are dropped, and long blocks with the usual share of stop words
-are text. In the second pass each undecided block, mostly a short one, takes the label of the nearest
+like are dropped, blocks of many links are dropped unless the page marks them as part of its article, and
+long blocks with the usual share of stop words are text. In the second pass each undecided block, mostly a short one, takes the label of the nearest
 decided block of its own section. Where no block speaks for itself, as in languages without stop words
 here, the undecided ones are the text.
 
 Names such as "sidebar" or "comments" mark furniture, but wrappers of whole pages have them too ("has-sidebar").
-An element that holds most of the text is therefore no furniture by its name alone.
+An element that holds most of the text is therefore no furniture by its name alone. Within an article such
+a name counts only if the rest of it says nothing else: "related-links" does, "related-work" does not.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +46,27 @@ FURNITURE = re.compile(
     r"|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|search|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.IGNORECASE,
 )
+# Words that say nothing about what is in an element.
+PLAIN = frozenset(
+    """area articles bar block body bottom box buttons center column container content entry extra footer global group icons id inner item items js left link
+    links list main module outer page panel post posts primary right row secondary section signup site slot tags thread top unit user wrap wrapper""".split()
+)
 # Readers' comments can be longer than the article they follow.
 COMMENTARY = re.compile(r"(?<![a-z])(comments?|disqus|replies|reply)(?![a-z])", re.IGNORECASE)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 
 
+def _only_furniture(names: str) -> bool:
+    """Whether one of the names is made of furniture words, numbers and ``PLAIN`` words alone."""
+    for name in names.replace('"', " ").replace("'", " ").split():
+        words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+        marks = [bool(FURNITURE.fullmatch(word)) for word in words]
+        if any(marks) and all(mark or not word or word in PLAIN for word, mark in zip(words, marks)):
+            return True
+    return False
+
+
 def _furniture(blocks: list[tuple[str, int, int, bool, int]], named: list[tuple[int, bool]]) -> list[bool]:
     """For each element with a furniture name whether it, or one around it, is furniture; the first entry stands for the page."""
     marked = any(section and not dropped for _, _, section, dropped, _ in blocks)
@@ -71,6 +88,7 @@ def _furniture(blocks: list[tuple[str, int, int, bool, int]], named: list[tuple[
 
 def _blocks(page: str):
     """Text blocks in page order: the text, its words inside links, its section, and whether it lies in page furniture."""
+    opened: Counter[str] = Counter()  # how often each name is in the stack
     stack: list[tuple[str, bool, int, int]] = []  # name, furniture by its tag, section, innermost element with a furniture name
     named: list[tuple[int, bool]] = [(0, False)]  # the one around it, and whether it is named after comments
     parts: list[str] = []
@@ -114,9 +132,10 @@ def _blocks(page: str):
             end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
         elif closing:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while opened[name]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
                     break
         elif name not in VOID and name not in INLINE and name != "p":
             _, dropped, section, inside = stack[-1] if stack else ("", False, 0, 0)
@@ -124,10 +143,13 @@ def _blocks(page: str):
                 sections += 1
                 section = sections
             names = " ".join(NAMED.findall(tag[3]))
-            if name not in ("html", "body") and FURNITURE.search(names):
+            suspect = _only_furniture if section and name not in SECTIONS else FURNITURE.search
+            if name not in ("html", "body") and suspect(names):
                 named.append((inside, bool(COMMENTARY.search(names))))
                 inside = len(named) - 1
-            stack.append((name, dropped or name in DROPPED, section, inside))
+            own_header = name == "header" and section  # an article's own header has its headline
+            stack.append((name, dropped or (name in DROPPED and not own_header), section, inside))
+            opened[name] += 1
     close()
     furniture = _furniture(blocks, named)
     return [(text, linked, section, dropped or furniture[inside]) for text, linked, section, dropped, inside in blocks]
@@ -145,7 +167,7 @@ def main_text(page: str | None) -> str:
     for text, linked, section, furniture in blocks:
         words = [w.strip(".,;:!?()\"'&$%#*").lower() for w in text.split()]
         stops = sum(w in STOP_WORDS for w in words)
-        if furniture or (marked and not section) or linked > LINK_SHARE * len(words):
+        if furniture or (marked and not section) or (not section and linked > LINK_SHARE * len(words)):
             labels.append(False)
         elif len(words) >= LONG_WORDS and stops >= STOP_SHARE * len(words):
             labels.append(True)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import defaultdict
@@ -17,7 +18,7 @@ from flowlens.llm.chat_format import rotate_perspectives
 from flowlens.llm.components import connected_components
 from flowlens.llm.decontamination import contaminated_documents
 from flowlens.llm.exact_dedup import DOCUMENT_DUPLICATES_SQL, document_duplicates, exact_duplicates
-from flowlens.llm.html_text import main_text
+from flowlens.llm.html_text import extract_text, main_text
 from flowlens.llm.language_id import document_languages, identify_languages, train_language_model
 from flowlens.llm.ngram_join import near_duplicates
 from flowlens.llm.packing import pack_documents
@@ -267,6 +268,31 @@ def test_main_text_without_known_stop_words_or_long_paragraphs():
     assert main_text(page.format("Short one.", "Short two.")) == "Short one.\nShort two."
 
 
+def test_main_text_drops_nothing_of_an_article_but_furniture():
+    story = "It is the story of a man who was in the town and did not know it."
+    links = "".join(f"<li><a href=x>Source {i}</a>" for i in range(5))
+    page = f"""<body><header><p>Site</header><article><header><h1>Headline</h1></header><p>{story}<ul>{links}</ul><p>Short.<p><a href=x>One link</a>
+    <section id="related-work"><p>Earlier men.</section><div class="related-posts box"><p>{story}</div><div id=adSlot3>Buy</div></article>"""
+    assert main_text(page) == "\n".join(["Headline", story, *(f"Source {i}" for i in range(5)), "Short.", "One link", "Earlier men."])
+
+
+def test_time_for_a_page_grows_with_its_length():
+    def seconds(tags: int) -> float:
+        start = time.perf_counter()
+        main_text("<article>" + "<div>a</p>" * tags)
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(40000) < 40 * min(seconds(4000) for _ in range(3))
+
+
+def test_pages_keep_their_columns(spark):
+    pages = spark.createDataFrame([(1, "<p>Hi", "x", 5), (None, None, "x", 5), (1, "<p>Hi", "x", 5)], "page_id long, html string, text string, n_chars int")
+    rows = sorted(map(tuple, extract_text(pages, "html", ["page_id", "text"]).fillna(0).collect()))
+    assert rows == [(0, "", 0), (1, "Hi", 2), (1, "Hi", 2)]
+    assert extract_text(pages.limit(0), "html", ["page_id"]).count() == 0
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [("c", 1, "ann", "Hi"), ("c", 2, "bob", "Yo"), ("c", 2, "bob", "Yo"), ("c", 0, "system", "Be kind"), ("c", 3, None, None), ("d", 1, "system", "x")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv string, turn int, who string, text string"), "conv", "turn", "who", "text").collect()
