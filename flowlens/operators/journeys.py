@@ -25,7 +25,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.operators.sequence import DEFAULT_BUCKET_ROWS, dense_index, neighbours
+from flowlens.operators.sequence import in_order, neighbours
 
 
 @dataclass(frozen=True)
@@ -44,12 +44,6 @@ class EventSequence:
 
 TRACKER = EventSequence(by=("clid",), event="event_name", time="derived_tstamp", tiebreak="row_id")
 
-_IDX = "_seq_idx"
-
-
-def _indexed(df: DataFrame, seq: EventSequence, num_partitions: int | None) -> DataFrame:
-    return dense_index(df, seq.order, index_col=_IDX, num_partitions=num_partitions)
-
 
 def _is(c: Column, anchor: str) -> Column:
     return F.coalesce(c == F.lit(anchor), F.lit(False))
@@ -59,15 +53,13 @@ def with_previous_event(
     df: DataFrame,
     seq: EventSequence = TRACKER,
     anchor: str = "boot",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``former_event``, ``is_target`` (1 for the anchor) and ``former_target``.
 
     The former columns are null on a key's first row.
     """
-    indexed = _indexed(df, seq, num_partitions)
-    near = neighbours(indexed, _IDX, seq.by, [seq.event], [-1], {-1: "_prev"}, bucket_rows)
+    near = neighbours(in_order(df, seq.order, num_partitions), seq.by, [seq.event], [-1], {-1: "_prev"})
     prev = F.col("_prev")
     return near.select(
         *[c for c in df.columns],
@@ -81,7 +73,6 @@ def collapse_repeats(
     df: DataFrame,
     seq: EventSequence = TRACKER,
     keep_first: bool = False,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
     num_partitions: int | None = None,
     only: str | None = None,
 ) -> DataFrame:
@@ -92,8 +83,7 @@ def collapse_repeats(
     too when its name is non-null. With ``only`` just the runs of that event
     collapse; all other rows with a predecessor stay, null names included.
     """
-    indexed = _indexed(df, seq, num_partitions)
-    near = neighbours(indexed, _IDX, seq.by, [seq.event], [-1], {-1: "_prev"}, bucket_rows)
+    near = neighbours(in_order(df, seq.order, num_partitions), seq.by, [seq.event], [-1], {-1: "_prev"})
     name = F.col(seq.event)
     prev = F.col("_prev")
     prev_name = prev.getField(seq.event)
@@ -109,20 +99,21 @@ def anchor_context(
     collapsed: DataFrame,
     seq: EventSequence = TRACKER,
     depth: int = 3,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
     num_partitions: int | None = None,
     with_time: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
     """Collapsed rows with the ``depth`` kept rows before and after each one.
 
     Adds struct columns ``prev1..prevD`` and ``next1..nextD`` holding the
     neighbour's event name, and its time with ``with_time`` (null when the
-    key has no such row).
+    key has no such row). ``ordered`` says that the rows come straight from
+    :func:`collapse_repeats`, which leaves them sorted, so they are not sorted again.
     """
-    indexed = _indexed(collapsed, seq, num_partitions)
+    stored = collapsed.checkpoint() if ordered else in_order(collapsed, seq.order, num_partitions)
     offsets = [*range(-depth, 0), *range(1, depth + 1)]
     fields = [seq.event, seq.time] if with_time else [seq.event]
-    return neighbours(indexed, _IDX, seq.by, fields, offsets, None, bucket_rows)
+    return neighbours(stored, seq.by, fields, offsets)
 
 
 def _name(col: str, seq: EventSequence) -> Column:
@@ -245,11 +236,10 @@ def journey_paths(
     anchor: str = "boot",
     depth: int = 3,
     keep_first: bool = False,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
     num_partitions: int | None = None,
     only: str | None = None,
 ) -> DataFrame:
     """Collapse, look ahead and return the complete anchor paths of ``events``."""
-    collapsed = collapse_repeats(events, seq, keep_first, bucket_rows, num_partitions, only)
-    context = anchor_context(collapsed, seq, depth, bucket_rows, num_partitions)
+    collapsed = collapse_repeats(events, seq, keep_first, num_partitions, only)
+    context = anchor_context(collapsed, seq, depth, num_partitions, ordered=True)
     return anchor_paths(context, seq, anchor, depth)

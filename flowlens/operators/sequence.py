@@ -12,24 +12,26 @@ The operators here avoid that:
   per-partition counts, one row per partition, gives every partition its
   offset through a broadcast join. No step gathers the rows in one place.
 * :func:`neighbours` looks up the rows ``k`` positions before or after each row
-  within the same key. It cuts the global index into equal buckets of
-  ``bucket_rows`` rows and copies the few rows next to each bucket border into
-  the neighbouring bucket (a halo), so an ordinary window per bucket sees every
-  neighbour it needs. Each bucket holds at most ``bucket_rows + 2K`` rows,
-  whatever the key distribution.
+  within the same key. Rows that :func:`in_order` has sorted once stay where
+  they are: neighbours are found within each sorted partition, and only the few
+  rows at its borders are passed to the partitions next to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.session import ensure_checkpoint_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
-DEFAULT_BUCKET_ROWS = 1 << 20
 
 
 def _as_col(c: Column | str) -> Column:
@@ -107,61 +109,101 @@ def group_positions(
     )
 
 
+def in_order(df: DataFrame, order: Sequence[Column | str], num_partitions: int | None = None) -> DataFrame:
+    """The rows sorted over all partitions, which a key of any size can span, and stored."""
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [_as_col(c) for c in order]
+    return df.repartitionByRange(_partitions(df, num_partitions), *keys).sortWithinPartitions(*keys).checkpoint()
+
+
+def _borders(rows: DataFrame, back: int, ahead: int) -> dict[int, tuple[pa.Table, pa.Table, pa.Table]]:
+    """For each partition its first row, the ``back`` rows before it and the ``ahead`` rows after it."""
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = tail = None
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([batch])
+            head = table[: ahead + 1] if head is None else pa.concat_tables([head, table])[: ahead + 1]
+            tail = table if tail is None else pa.concat_tables([tail, table])
+            tail = tail[max(0, tail.num_rows - back) :]
+        for last, table in ((False, head), (True, tail)):
+            if table is not None:
+                part = pa.array([TaskContext.get().partitionId()] * table.num_rows, pa.int32())
+                yield from table.append_column("_part", part).append_column("_last", pa.array([last] * table.num_rows, pa.bool_())).to_batches()
+
+    found = rows.mapInArrow(ends, T.StructType([*rows.schema, T.StructField("_part", T.IntegerType()), T.StructField("_last", T.BooleanType())])).toArrow()
+    part, last = (found[c].to_numpy() for c in ("_part", "_last"))
+    parts, found = sorted(set(part.tolist())), found.drop(["_part", "_last"])
+    heads, tails = ({p: found.take(np.flatnonzero((part == p) & (last == side))) for p in parts} for side in (False, True))
+    result, before = {}, found[:0]
+    for p in parts:
+        result[p] = heads[p][:1], before
+        before = pa.concat_tables([before, tails[p]])
+        before = before[max(0, before.num_rows - back) :]
+    after = found[:0]
+    for p in reversed(parts):
+        result[p] = (*result[p], after)
+        after = pa.concat_tables([heads[p], after])[:ahead]
+    return result
+
+
+def _groups(rows: pa.Table, by: Sequence[str]) -> np.ndarray:
+    """A number for each row that changes where one of the columns ``by`` does."""
+    new = np.zeros(rows.num_rows, dtype=bool)
+    for name in by:
+        here, former = rows[name][1:], rows[name][:-1]
+        same = pc.or_(pc.fill_null(pc.equal(here, former), False), pc.and_(pc.is_null(here), pc.is_null(former)))
+        new[1:] |= ~same.to_numpy()
+    return np.cumsum(new)
+
+
 def neighbours(
-    df: DataFrame,
-    index_col: str,
-    by: Sequence[str],
-    fields: Sequence[str],
-    offsets: Iterable[int],
-    names: dict[int, str] | None = None,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ordered: DataFrame, by: Sequence[str], fields: Sequence[str], offsets: Iterable[int], names: dict[int, str] | None = None
 ) -> DataFrame:
     """Attach the rows ``k`` positions away (negative: before) within the same ``by`` key.
 
-    ``df`` must carry a dense index (see :func:`dense_index`) whose order groups
-    each key's rows together. For each offset ``k`` a struct column with
-    ``fields`` of that row is added, named ``names[k]`` (default ``prev1``,
-    ``next2`` ...); it is null when no such row of the same key exists.
+    ``ordered`` must be stored rows in the partitions and order of :func:`in_order`, sorted by ``by``
+    first; rows may have been dropped since. They keep their order. For each offset ``k`` a struct column
+    with ``fields`` of that row is added, named ``names[k]`` (default ``prev1``, ``next2`` ...); it is
+    null when no such row of the same key exists.
     """
     offs = sorted(set(int(k) for k in offsets if k != 0))
     if not offs:
-        return df
-    back = max([-k for k in offs if k < 0], default=0)
-    ahead = max([k for k in offs if k > 0], default=0)
-    if max(back, ahead) >= bucket_rows:
-        raise ValueError("bucket_rows must exceed the largest offset")
-    names = dict(names or {})
-    for k in offs:
-        names.setdefault(k, f"prev{-k}" if k < 0 else f"next{k}")
-
-    idx = F.col(index_col)
-    bucket = F.floor(idx / F.lit(bucket_rows)).cast("long")
-    rel = idx - bucket * F.lit(bucket_rows)
-    # Each row lives in its own bucket; rows next to a border are also copied
-    # into the neighbouring bucket as read-only halo rows.
-    targets = F.array(F.struct(bucket.alias("b"), F.lit(False).alias("halo")))
-    if back:
-        targets = F.when(
-            rel >= F.lit(bucket_rows - back),
-            F.array_append(targets, F.struct((bucket + 1).alias("b"), F.lit(True).alias("halo"))),
-        ).otherwise(targets)
-    if ahead:
-        targets = F.when(
-            (rel < F.lit(ahead)) & (bucket > F.lit(0)),
-            F.array_append(targets, F.struct((bucket - 1).alias("b"), F.lit(True).alias("halo"))),
-        ).otherwise(targets)
-
-    key = F.struct(*[F.col(c) for c in by])
-    payload = F.struct(key.alias("k"), F.struct(*[F.col(c) for c in fields]).alias("v"))
-    spread = (
-        df.withColumn("_payload", payload)
-        .withColumn("_t", F.explode(targets))
-        .select("*", F.col("_t.b").alias("_bucket"), F.col("_t.halo").alias("_halo"))
-        .drop("_t")
-    )
-    w = Window.partitionBy("_bucket").orderBy(idx)
-    cols = []
-    for k in offs:
-        other = F.lag("_payload", -k).over(w) if k < 0 else F.lead("_payload", k).over(w)
-        cols.append(F.when(F.col("_payload.k").eqNullSafe(other.getField("k")), other.getField("v")).alias(names[k]))
-    return spread.select("*", *cols).where(~F.col("_halo")).drop("_payload", "_bucket", "_halo")
+        return ordered
+    back, ahead = max(0, -offs[0]), max(0, offs[-1])
+    names = {k: f"prev{-k}" if k < 0 else f"next{k}" for k in offs} | dict(names or {})
+    needed = list(dict.fromkeys([*by, *fields]))
+    # A few rows for each partition, whatever the size of the table.
+    borders = ordered.sparkSession.sparkContext.broadcast(_borders(ordered.select(*needed), back, ahead))
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.Table] = []
+        before = after = None
+
+        def look_up(following: pa.Table) -> pa.RecordBatch:
+            nonlocal before
+            batch = waiting.pop(0)
+            near = pa.concat_tables([before, batch.select(needed), following[:ahead]]).combine_chunks()
+            group, at = _groups(near, by), before.num_rows + np.arange(batch.num_rows)
+            for k in offs:
+                other = np.clip(at + k, 0, near.num_rows - 1)
+                missing = (other != at + k) | (group[other] != group[at])
+                columns = [near[f].take(pa.array(other)).combine_chunks() for f in fields]
+                batch = batch.append_column(names[k], pa.StructArray.from_arrays(columns, names=list(fields), mask=pa.array(missing)))
+            before = near[: at[-1] + 1][max(0, int(at[-1]) + 1 - back) :]
+            return batch.combine_chunks().to_batches()[0]
+
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([batch])
+            if before is None:
+                first, before, after = (t.cast(table.select(needed).schema) for t in borders.value[TaskContext.get().partitionId()])
+                if not first.equals(table.select(needed)[:1]):
+                    raise RuntimeError("the rows have moved to other partitions since they were put in order")
+            waiting.append(table)
+            while sum(t.num_rows for t in waiting[1:]) >= max(1, ahead):
+                yield look_up(pa.concat_tables([t.select(needed) for t in waiting[1:]]))
+        while waiting:
+            yield look_up(pa.concat_tables([*(t.select(needed) for t in waiting[1:]), after]))
+
+    kind = T.StructType([ordered.schema[f] for f in fields])
+    return ordered.mapInArrow(attach, T.StructType([*ordered.schema, *(T.StructField(names[k], kind) for k in offs)]))

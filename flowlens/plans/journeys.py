@@ -46,7 +46,7 @@ def collapsed_event_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _context(spark: SparkSession, base_dir: str, depth: int = DEPTH) -> DataFrame:
     collapsed = J.collapse_repeats(tracker_events(spark, base_dir), J.TRACKER)
-    return J.anchor_context(collapsed, J.TRACKER, depth)
+    return J.anchor_context(collapsed, J.TRACKER, depth, ordered=True)
 
 
 def anchor_proximity_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,14 +109,14 @@ def journey_links_before_payment(spark: SparkSession, base_dir: str) -> DataFram
     """
     events = tracker_events(spark, base_dir)
     collapsed = J.collapse_repeats(events, J.TRACKER)
-    context = J.anchor_context(collapsed, J.TRACKER, DEPTH)
+    context = J.anchor_context(collapsed, J.TRACKER, DEPTH, ordered=True)
     return J.flow_links(J.lead_up_paths(context, J.TRACKER, PAYMENT, DEPTH))
 
 
 def session_flow_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boot flow links of paths that stay in one visit: each step within 30 minutes of the one before."""
     collapsed = J.collapse_repeats(tracker_events(spark, base_dir), J.TRACKER)
-    context = J.anchor_context(collapsed, J.TRACKER, DEPTH, with_time=True)
+    context = J.anchor_context(collapsed, J.TRACKER, DEPTH, with_time=True, ordered=True)
     return J.flow_links(J.session_paths(context, J.TRACKER, ANCHOR, DEPTH, SESSION_GAP_MINUTES))
 
 

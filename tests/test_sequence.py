@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.journeys import EventSequence, anchor_paths, anchor_context, collapse_repeats, flow_links
-from flowlens.operators.sequence import dense_index, neighbours
+from flowlens.operators.sequence import dense_index, in_order, neighbours
 
 
 def _events(spark, n=400, seed=7):
@@ -30,11 +31,15 @@ def test_dense_index_is_a_permutation_in_order(spark):
     assert got.count() == df.count()
 
 
-def test_neighbours_cross_bucket_borders(spark):
-    df = _events(spark)
-    ix = dense_index(df, ["key", "t", "id"], "g", num_partitions=3)
-    # tiny buckets so that most lookups cross a border
-    got = neighbours(ix, "g", ["key"], ["id"], [-3, -1, 1, 2], bucket_rows=4)
+@pytest.mark.parametrize(("rows", "parts", "batch"), [(400, 3, 10000), (400, 90, 10000), (400, 7, 2), (9, 6, 1), (0, 3, 10)])
+def test_neighbours_cross_partition_and_batch_borders(spark, rows, parts, batch):
+    # many partitions hold fewer rows than a lookup reaches, and some none
+    df = _events(spark, rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        got = neighbours(in_order(df, ["key", "t", "id"], parts), ["key"], ["id"], [-3, -1, 1, 2]).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     w = Window.partitionBy("key").orderBy("t", "id")
     ref = df.select(
         "id",
@@ -77,10 +82,10 @@ def _journey_fixture(spark):
 SEQ = EventSequence(by=("clid",), event="event_name", time="ts", tiebreak="row_id")
 
 
-def _links(spark, keep_first=False, bucket_rows=4):
+def _links(spark, keep_first=False, parts=3):
     df = _journey_fixture(spark)
-    collapsed = collapse_repeats(df, SEQ, keep_first=keep_first, bucket_rows=bucket_rows, num_partitions=3)
-    ctx = anchor_context(collapsed, SEQ, 3, bucket_rows=bucket_rows, num_partitions=3)
+    collapsed = collapse_repeats(df, SEQ, keep_first=keep_first, num_partitions=parts)
+    ctx = anchor_context(collapsed, SEQ, 3, ordered=True)
     paths = anchor_paths(ctx, SEQ, "boot", 3)
     return paths, {(r.source, r.target): r.value for r in flow_links(paths).collect()}
 
@@ -108,7 +113,7 @@ def test_journey_keep_first_adds_opening_boot(spark):
 
 
 def test_every_layer_sums_to_path_count(spark):
-    paths, links = _links(spark, bucket_rows=5)
+    paths, links = _links(spark, parts=12)
     n = paths.count()
     for layer in (2, 3, 4):
         assert sum(v for (s, t), v in links.items() if t.endswith(f"_{layer}")) == n
