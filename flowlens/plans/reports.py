@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.operators import journeys as J
 from flowlens.operators import metrics as M
 from flowlens.plans.common import load, tracker_events
 from flowlens.sources.files import run_sql
 
-#: How often each event follows another; reads a table named ``event_table``.
+#: How often each event follows another; reads a table named ``event_table``, whose ``former_event`` is the client's event before.
 TRANSITIONS = """
 SELECT former_event, event_name, transitions, clients,
        transitions / CAST(sum(transitions) OVER (PARTITION BY former_event) AS DOUBLE) AS share
 FROM (
     SELECT former_event, event_name, count(*) AS transitions, count(DISTINCT clid) AS clients
-    FROM (
-        SELECT clid, event_name, lag(event_name) OVER (PARTITION BY clid ORDER BY derived_tstamp, row_id) AS former_event
-        FROM event_table
-    ) AS steps
+    FROM event_table
     WHERE former_event IS NOT NULL AND event_name IS NOT NULL
     GROUP BY former_event, event_name
 ) AS counted
@@ -28,9 +26,11 @@ FROM (
 def event_transition_report(spark: SparkSession, base_dir: str, query: str = TRANSITIONS) -> DataFrame:
     """Run SQL text over the decoded tracker events, named ``event_table``; by default how often each event follows another.
 
-    The default text orders each client's events in one task; Spark spills them to disk if they are many.
+    Its column ``former_event`` has each client's event before, so a text that counts transitions needs
+    no window over a client's whole history.
     """
-    return run_sql(spark, query, event_table=tracker_events(spark, base_dir))
+    events = J.with_previous_event(tracker_events(spark, base_dir), J.TRACKER).drop("is_target", "former_target")
+    return run_sql(spark, query, event_table=events)
 
 
 def aarrr_overview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +58,9 @@ def aarrr_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 EVENT_TRANSITION_REPORT_SQL = f"""
 WITH event_table AS (
-    SELECT row_id, decode(clid) AS clid, decode(event_name) AS event_name, derived_tstamp FROM tracker_export
+    SELECT decode(clid) AS clid, decode(event_name) AS event_name,
+        lag(decode(event_name)) OVER (PARTITION BY clid ORDER BY derived_tstamp, row_id) AS former_event
+    FROM tracker_export
 ) {TRANSITIONS}"""
 
 AARRR_OVERVIEW_SQL = """

@@ -5,15 +5,21 @@ the files present (``availableNow``) and returns the table it maintains. Its
 checkpoint and output live in a stable folder under the shared work folder,
 so calling the job again resumes from saved progress: files already taken are
 not read again and nothing is lost or counted twice. A long-running
-deployment passes ``available_now=False`` and a trigger ``interval`` instead.
-
-Repeated deliveries are removed by Spark's streaming deduplication on the
-event key, whose state (one entry per key) is spread over the state-store
-partitions and survives restarts with the checkpoint.
+deployment passes ``available_now=False`` and a trigger ``interval`` instead:
+the call then returns once the query is stopped, and the tables are kept
+current with every micro-batch until then.
+
+Where rows are appended as they come, repeated deliveries are removed by
+Spark's streaming deduplication on the event key, whose state (one entry per
+key) is spread over the state-store partitions and survives restarts with the
+checkpoint. Hourly counts and journey links need no such state: they drop
+repeats when they compute a part of their table anew.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +29,6 @@ from flowlens.operators import clauses as CL
 from flowlens.operators import journeys as J
 from flowlens.operators import sentiment as S
 from flowlens.plans.comments import COMMENT_CLAUSE_TABLE_SQL
-from flowlens.plans.common import save_table
 from flowlens.plans.journeys import JOURNEY_FLOW_LINKS_SQL
 from flowlens.plans.labels import hand_label_load
 from flowlens.sources import decode_binary
@@ -32,6 +37,7 @@ from flowlens.streaming import feeds
 ANCHOR = "boot"
 DEPTH = 3
 LATE_AFTER = "24 hours"
+CLIENT_GROUPS = 64
 
 
 def _ingest(spark: SparkSession, base_dir: str, job: str, rows: DataFrame, available_now: bool,
@@ -55,26 +61,26 @@ def stream_hourly_event_counts(
 ) -> DataFrame:
     """Hourly events and distinct clients per event name, deliveries over 24 hours late cut off.
 
-    The stream keeps a table of on-time, deduplicated events (hour, name,
-    client); the counts table is then rewritten from it. Distinct clients are
-    exact, which a streaming aggregation cannot give without keeping every
-    client of every hour in one state row.
+    Only the hours that new events fall into are counted anew, from the stored events of those hours.
     """
     feed = feeds.table_feed(spark, base_dir, "app_events")
     on_time = feed.where(
         F.col("event_time").isNotNull()
         & (F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}"))
     )
-    rows = on_time.dropDuplicates(["event_id"]).select(
-        "event_id", truncate_ntz("event_time", "hour").alias("hour_start"), "event_name", "client_id"
-    )
-    folder = _ingest(spark, base_dir, "stream_hourly_events", rows, available_now, interval)
-    counts = (
-        feeds.read_appended(spark, folder)
-        .groupBy("hour_start", "event_name")
-        .agg(F.count(F.lit(1)).alias("event_count"), F.countDistinct("client_id").alias("clients"))
-    )
-    return save_table(counts, "stream_hourly_event_counts")
+    start = truncate_ntz("event_time", "hour")
+    number = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), start)
+    rows = on_time.select("event_id", start.alias("hour_start"), "event_name", "client_id", number.alias("hour"))
+
+    def count(hours: DataFrame) -> DataFrame:
+        return hours.groupBy("hour", "hour_start", "event_name").agg(
+            F.count_distinct("event_id").alias("event_count"), F.count_distinct("client_id").alias("clients")
+        )
+
+    job = "stream_hourly_event_counts"
+    folder = feeds.job_folder(spark, job, base_dir)
+    feeds.run_until_caught_up(lambda: feeds.keep_parts_current(rows, folder, job, "hour", count, available_now, interval))
+    return feeds.read_parts(spark, folder, "hour_start timestamp_ntz, event_name string, event_count long, clients long")
 
 
 def stream_campaign_revenue(
@@ -128,14 +134,24 @@ def stream_journey_links(
 ) -> DataFrame:
     """Boot flow links over every tracker row received so far.
 
-    Rows may arrive out of order, so a late row can change paths that were
-    already counted. The stream appends decoded rows to a clean tracker
-    table, and the links table is rewritten from it after each catch-up.
+    Rows may arrive out of order, so a late row can change paths that were already counted. Clients are
+    divided into ``CLIENT_GROUPS`` groups, and the links of the groups with new rows are computed anew.
     """
     feed = decode_binary(feeds.table_feed(spark, base_dir, "tracker_export"), ["clid", "event_name"])
-    folder = _ingest(spark, base_dir, "stream_tracker_rows", feed.dropDuplicates(["row_id"]), available_now, interval)
-    paths = J.journey_paths(feeds.read_appended(spark, folder), J.TRACKER, ANCHOR, DEPTH)
-    return save_table(J.flow_links(paths), "stream_journey_links")
+    rows = feed.withColumn("client_group", F.pmod(F.xxhash64("clid"), F.lit(CLIENT_GROUPS)).cast("int"))
+    by_group = replace(J.TRACKER, by=("client_group", "clid"))
+
+    def link(groups: DataFrame) -> DataFrame:
+        paths = J.journey_paths(groups.dropDuplicates(["row_id"]), by_group, ANCHOR, DEPTH)
+        # A group can lose its last link, so each has a row without one.
+        blank = groups.select("client_group").distinct().selectExpr("client_group", "NULL AS source", "NULL AS target", "0L AS value")
+        return J.flow_links(paths, ["client_group"]).unionByName(blank)
+
+    job = "stream_journey_links"
+    folder = feeds.job_folder(spark, job, base_dir)
+    feeds.run_until_caught_up(lambda: feeds.keep_parts_current(rows, folder, job, "client_group", link, available_now, interval))
+    links = feeds.read_parts(spark, folder, "source string, target string, value long")
+    return links.where("source IS NOT NULL").groupBy("source", "target").agg(F.sum("value").alias("value"))
 
 
 _ONE_PER_EVENT = "SELECT * FROM app_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1"

@@ -163,6 +163,42 @@ def upsert_versions(
     return _start(writer, available_now, interval)
 
 
+def keep_parts_current(
+    rows: DataFrame, folder: str, name: str, part: str, result: Callable[[DataFrame], DataFrame], available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep ``folder/table`` equal to ``result`` of all rows so far, computing only the parts that new rows touch.
+
+    Each micro-batch adds its rows to ``folder/rows``, in a folder per value of the integer column
+    ``part``. Then ``result`` is given all rows of the touched parts, and what it returns replaces these
+    parts of the table. It must keep ``part`` and give each part a row at least. Both writes can be
+    repeated, so a batch that is run again after a failure changes nothing.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def replace(found: DataFrame, table: str, *by: str) -> None:
+            found.write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{table}")
+
+        if batch.isEmpty():
+            return
+        replace(batch.withColumn("_batch", F.lit(batch_id)), "rows", part, "_batch")
+        stored = spark.read.parquet(f"{folder}/rows")
+        touched = [r[0] for r in stored.where(F.col("_batch") == batch_id).select(part).distinct().collect()]
+        replace(result(stored.where(F.col(part).isin(touched)).drop("_batch")), "table", part)
+
+    writer = rows.writeStream.queryName(name).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(refresh)
+    return _start(writer, available_now, interval)
+
+
+def read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The table kept by :func:`keep_parts_current`, with the columns of ``schema``; empty before the first batch."""
+    empty = spark.createDataFrame([], schema)
+    fs, path = _fs(spark, f"{folder}/table")
+    return spark.read.parquet(f"{folder}/table").select(*empty.columns) if fs.exists(path) else empty
+
+
 def run_until_caught_up(start: Callable[[], StreamingQuery]) -> None:
     """Start a query that stops by itself once the feed is drained, and wait for it."""
     query = start()

@@ -8,10 +8,14 @@ caught up, as a job restarted after a stop would.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from flowlens.plans import streams as ST
+from flowlens.streaming import feeds
 
 EVENTS = (
     "event_id long, client_id string, event_time timestamp_ntz, event_name string, platform string, "
@@ -82,3 +86,52 @@ def test_campaign_revenue_merges_later_payments_into_earlier_groups(spark, tmp_p
     _drop_purchases(spark, tmp_path, "2", second)
     got = {(r.day.day, r.campaign): (r.paid_count, r.revenue) for r in ST.stream_campaign_revenue(spark, str(tmp_path)).collect()}
     assert got == {(1, "spring"): (2, 11.5), (1, None): (2, 9.0), (2, None): (1, 2.0)}
+
+
+def _files(folder):
+    return {p.parent.name: p.name for p in folder.rglob("table/*/*.parquet")}
+
+
+def test_a_small_batch_rewrites_only_the_hours_it_touches(spark, tmp_path):
+    folder = feeds.job_folder(spark, "stream_hourly_event_counts", str(tmp_path))
+    _drop(spark, tmp_path, "1", [_event(k, "a", 60 * k, "boot") for k in range(5)])
+    ST.stream_hourly_event_counts(spark, str(tmp_path))
+    before = _files(Path(folder))
+    _drop(spark, tmp_path, "2", [_event(9, "b", 65, "boot"), _event(2, "a", 120, "boot")])  # a new event and a repeated one
+    got = ST.stream_hourly_event_counts(spark, str(tmp_path)).orderBy("hour_start").collect()
+    assert [(r.event_count, r.clients) for r in got] == [(1, 1), (2, 2), (1, 1), (1, 1), (1, 1)]
+    after = _files(Path(folder))
+    assert len(before) == len(after) == 5 and sum(before[k] != after[k] for k in before) == 2
+
+
+def test_journey_links_follow_late_rows(spark, tmp_path):
+    def drop(name, rows):
+        df = spark.createDataFrame([(i, c, e, dt.datetime(2024, 3, 1, 10, m)) for i, c, e, m in rows], "row_id long, clid string, event_name string, derived_tstamp timestamp_ntz")
+        df = df.selectExpr("row_id", "cast(clid AS binary) clid", "cast(event_name AS binary) event_name", "derived_tstamp")
+        df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/tracker_export.parquet")
+        return {(r.source, r.target): r.value for r in ST.stream_journey_links(spark, str(tmp_path)).collect()}
+
+    path = [(k, "x", e, 10 + k) for k, e in enumerate(["open", "boot", "a", "b", "c"])]
+    other = [(10 + r[0], "y", *r[2:]) for r in path]
+    assert drop("1", path + other[:3]) == {("boot", "a_2"): 1, ("a_2", "b_3"): 1, ("b_3", "c_4"): 1}
+    assert drop("2", other[2:])[("boot", "a_2")] == 2  # with one row that came before
+    # x now goes from boot by z and a to another boot, so only the path of y is complete.
+    late = drop("3", [(20, "x", "boot", 12), (21, "x", "z", 11)])
+    assert late == {("boot", "a_2"): 1, ("a_2", "b_3"): 1, ("b_3", "c_4"): 1}
+
+
+def test_a_running_stream_keeps_its_table_current_until_it_is_stopped(spark, tmp_path):
+    _drop(spark, tmp_path, "1", [_event(1, "a", 0, "boot")])
+    folder, result = Path(feeds.job_folder(spark, "stream_hourly_event_counts", str(tmp_path))), []
+    job = threading.Thread(target=lambda: result.append(ST.stream_hourly_event_counts(spark, str(tmp_path), False, "1 second").count()))
+    job.start()
+    deadline = time.monotonic() + 120
+    for name, hours in (("2", 2), ("3", 3)):
+        _drop(spark, tmp_path, name, [_event(hours, "a", 60 * hours, "boot")])
+        while len(_files(folder)) < hours and time.monotonic() < deadline:
+            time.sleep(0.2)
+    assert len(_files(folder)) == 3
+    for query in spark.streams.active:
+        query.stop()
+    job.join(60)
+    assert result == [3]
