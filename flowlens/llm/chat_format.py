@@ -16,6 +16,11 @@ SYSTEM = "system"
 UNNAMED = "unknown"
 
 
+def _plain(said: Column) -> Column:
+    """``said`` with an extra bar in what would read as the beginning or end of a marker."""
+    return F.replace(F.replace(said, F.lit("<|"), F.lit("<||")), F.lit("|>"), F.lit("||>"))
+
+
 def _header(message: Column) -> Column:
     name = F.when(message["role"] == "user", F.concat(F.lit(" name="), message["name"])).otherwise("")
     return F.concat(F.lit("<|"), message["role"], name, F.lit("|>\n"))
@@ -29,7 +34,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str, turn_col: str, speaker_
     ordered by number (null first), then speaker and text; repeated equal rows are one turn. A null
     speaker is called "unknown" and a null text is empty. ``system`` turns give instructions: they stay
     in every dialogue and are nobody's perspective, so a conversation of only such turns gives no row.
-    One dialogue is one row, as a text is; its size is that of the conversation.
+    Markers such as ``<|end|>`` within a name or text are written ``<||end||>``, so no message can pass
+    for several. One dialogue is one row, as a text is; its size is that of the conversation.
     """
     turn = F.struct(
         F.col(turn_col).alias("turn"), F.coalesce(F.col(speaker_col), F.lit(UNNAMED)).alias("speaker"), F.coalesce(F.col(text_col), F.lit("")).alias("content")
@@ -40,7 +46,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str, turn_col: str, speaker_
 
     def message(t: Column) -> Column:
         role = F.when(t["speaker"] == F.col("participant"), "assistant").when(t["speaker"] == SYSTEM, SYSTEM).otherwise("user")
-        return F.struct(role.alias("role"), t["speaker"].alias("name"), F.concat(t["content"], F.lit("<|end|>\n")).alias("content"))
+        return F.struct(role.alias("role"), _plain(t["speaker"]).alias("name"), F.concat(_plain(t["content"]), F.lit("<|end|>\n")).alias("content"))
 
     def run(length: Column, trained: Column) -> Column:
         return F.struct(length.cast("long").alias("n_chars"), trained.alias("trained"))

@@ -151,7 +151,7 @@ def _examples(text: str, sure: list[tuple[str, int, int]]) -> Iterator[tuple[boo
 
 
 def scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: ``id``, its ``spans``, sure ones and candidates with ``features``, and ``examples`` to learn from."""
+    """Per row: ``id``, its ``spans``, sure ones and candidates with ``features``, ``examples`` to learn from, and its text's ``hash``."""
     spans = "spans array<struct<kind:int,start:int,end:int,sure:boolean,features:array<double>>>"
     examples = "examples array<struct<label:double,features:array<double>>>"
     numbers = pa.list_(pa.float64())
@@ -169,10 +169,10 @@ def scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     found += [{"kind": KINDS.index(k), "start": a, "end": b, "sure": False, "features": _features(text, k, a, b)} for k, a, b in _candidates(text, sure)]
                     out.append(found)
                     known.append([{"label": float(truth), "features": features} for truth, features in _examples(text, sure)])
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(out, kinds), pa.array(known, labelled)], names=["id", "spans", "examples"])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(out, kinds), pa.array(known, labelled), some.column(2)], names=["id", "spans", "examples", "hash"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(find, f"id {rows.schema['id'].dataType.simpleString()}, {spans}, {examples}")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    return rows.mapInArrow(find, f"id {rows.schema['id'].dataType.simpleString()}, {spans}, {examples}, hash long")
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -185,14 +185,15 @@ def accepted(rows: DataFrame) -> DataFrame:
     """
     seen = array_to_vector("features").alias("seen")
     candidates = rows.select("row", F.explode("spans").alias("span")).where("not span.sure").select("row", "span.*").select("row", "kind", "start", "end", seen)
-    examples = rows.select("row", F.explode("examples").alias("example")).select("row", "example.*").select("row", "label", F.get("features", F.lit(0)).cast("int").alias("kind"), seen)
+    examples = rows.select("hash", F.posexplode("examples").alias("place", "example")).select("hash", "place", "example.*").select("hash", "place", "label", F.get("features", F.lit(0)).cast("int").alias("kind"), seen)
     empty = candidates.where(F.lit(False)).select("row", "kind", "start", "end")
     total = examples.count()
     if not total or candidates.isEmpty():
         return empty
-    half = F.pmod(F.xxhash64("row"), F.lit(1_000_000))
+    half = F.pmod(F.col("hash"), F.lit(1_000_000))
     share = min(0.5, MAX_TRAINING_SPANS / total)
-    training = examples.where(half < int(share * 1_000_000)).select("label", "seen").coalesce(4).checkpoint()
+    # Chosen by text and put in order, the examples are the same however the rows are partitioned.
+    training = examples.where(half < int(share * 1_000_000)).repartition(1).sortWithinPartitions("hash", "place").select("label", "seen").checkpoint()
     if training.select("label").distinct().count() < 2:
         return empty
     trees = GBTClassifier(labelCol="label", featuresCol="seen", maxIter=20, maxDepth=5, seed=7).fit(training)

@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.session import fresh_output_path
+from flowlens.session import ensure_checkpoint_dir
 from flowlens.sources import read_table
 
 CONTEXT_TOKENS = 4096
@@ -29,8 +29,8 @@ def _tokenizer(model_file: str) -> sentencepiece.SentencePieceProcessor:
 
 
 def open_cache(spark: SparkSession, path: str) -> str:
-    """Create an empty cache folder at ``path``, which must not exist yet, and return the path."""
-    spark.createDataFrame([], CACHE_SCHEMA).write.parquet(path)
+    """Create an empty cache folder at ``path`` unless there is one, and return the path."""
+    spark.createDataFrame([], CACHE_SCHEMA).write.mode("ignore").parquet(path)
     return path
 
 
@@ -42,6 +42,7 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str, id_col: str = "do
     ``n_bytes``, ``n_tokens`` and ``over_limit``. Other columns are not read.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     with open(model_file, "rb") as model:
         tokenizer = hashlib.sha256(model.read()).hexdigest()
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -62,11 +63,12 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str, id_col: str = "do
     misses = texts.dropDuplicates(["digest"]).join(stored(), "digest", "left_anti")
     new = misses.mapInArrow(encode, "digest binary, n_tokens long")
     new.select("digest", F.lit(tokenizer).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
-    counts = stored().dropDuplicates(["digest"])
+    # Written once more, the counts meet the rows in a plain join, in which Spark splits a text with very many rows.
+    counts = stored().dropDuplicates(["digest"]).checkpoint()
     return rows.join(counts, "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts of all documents, with a cache of their own."""
+    """Token counts of all documents; a cache in the work folder keeps them for later runs."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(read_table(spark, base_dir, "documents"), model, open_cache(spark, fresh_output_path(spark, "token_counts")))
+    return count_tokens(read_table(spark, base_dir, "documents"), model, open_cache(spark, f"{ensure_checkpoint_dir(spark)}/token_count_cache"))
