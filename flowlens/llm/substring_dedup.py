@@ -88,8 +88,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("doc"))
-    kind = rows.schema["id"].dataType.simpleString()
+    ids = docs.select(F.col(id_col).alias("id"))
+    unique = ids.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty()
+    # Rows are told apart by their id if it can do that, which keeps what is shuffled below small.
+    row_key = F.col(id_col) if unique else F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("place"))
+    rows = docs.select(row_key.alias("doc"), F.col(text_col).alias("text"))
+    kind = rows.schema["doc"].dataType.simpleString()
 
     def count(batches):
         for piece in slices(batches, 1):
@@ -108,19 +112,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             some = flagged(flags.value, chunk)
             digest, row, start, end = digest[some], row[some], start[some], end[some]
             at = pa.array(row)
-            columns = [piece.column(0).take(at), piece.column(2).take(at), *map(pa.array, (digest.view(np.int64), start.astype(np.int32), end.astype(np.int32), _first_in_row(row, digest).astype(np.int32)))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "doc", "digest", "start", "end", "first"])
+            columns = [piece.column(0).take(at), *map(pa.array, (digest.view(np.int64), start.astype(np.int32), end.astype(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "digest", "start", "end"])
 
-    windows = rows.mapInArrow(find, f"id {kind}, doc long, digest long, start int, end int, first int")
-    owners = windows.groupBy("digest").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc")).alias("owner"), F.sum("first").alias("documents")).where("documents > 1").select("digest", "owner.doc").withColumnRenamed("doc", "owner").checkpoint()
-    marked = windows.join(owners, "digest").select("id", "doc", "start", "end", (F.col("doc") != F.col("owner")).alias("is_copy"))
+    windows = rows.mapInArrow(find, f"doc {kind}, digest long, start int, end int")
+    owners = windows.groupBy("digest").agg(F.min("doc").alias("owner"), F.max("doc").alias("other")).where("owner <> other").select("digest", "owner").checkpoint()
+    marked = windows.join(owners, "digest").select("doc", "start", "end", (F.col("doc") != F.col("owner")).alias("is_copy"))
     # Overlapping windows of one document are joined to whole passages.
     order = Window.partitionBy("doc", "is_copy").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = marked.withColumn("begins", F.when(F.col("start") <= reached, 0).otherwise(1))
-    passages = begins.withColumn("passage", F.sum("begins").over(order)).groupBy("id", "doc", "is_copy", "passage")
+    passages = begins.withColumn("passage", F.sum("begins").over(order)).groupBy("doc", "is_copy", "passage")
     found = passages.agg(F.min("start").cast("long").alias("start_byte"), F.max("end").cast("long").alias("end_byte"))
-    return found.select(F.col("id").alias(id_col), "start_byte", "end_byte", "is_copy")
+    return found.select(F.col("doc" if unique else "doc.id").alias(id_col), "start_byte", "end_byte", "is_copy")
 
 
 def document_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
