@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23  # one megabyte of flags, whatever the number of keys
 MOST_BITS = 1 << 26
+MOST_TASK_BITS = 1 << 28  # 32 megabytes in every Python worker
 
 
 def _slot(key: Column, bits: int) -> Column:
@@ -41,16 +42,20 @@ def maybe_wanted(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str,
     )
 
 
-def hash_flags(hashes: DataFrame, column: str) -> np.ndarray:
-    """``FILTER_BITS`` flags of the 64-bit hashes in ``column``, for use inside tasks with :func:`flagged`."""
-    slot = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1))
+def hash_flags(hashes: DataFrame, column: str, keys: int = 0) -> np.ndarray:
+    """Flags of the 64-bit hashes in ``column``, for use inside tasks with :func:`flagged`.
+
+    There are ``FILTER_BITS`` flags, or sixteen for each of the ``keys`` expected, up to ``MOST_TASK_BITS``.
+    """
+    bits = min(MOST_TASK_BITS, max(FILTER_BITS, 1 << (16 * keys).bit_length()))
+    slot = F.col(column).bitwiseAND(F.lit(bits - 1))
     found = hashes.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(_flag(slot)).alias("flags")).toArrow()
-    table = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    table = np.zeros(bits // 64, dtype=np.uint64)
     table[found["word"].to_numpy()] = found["flags"].to_numpy().view(np.uint64)
     return table
 
 
 def flagged(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """True for the hashes that :func:`hash_flags` has seen, and for a few others."""
-    slot = hashes & np.uint64(FILTER_BITS - 1)
+    slot = hashes & np.uint64(64 * len(table) - 1)
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0

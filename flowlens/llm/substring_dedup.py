@@ -103,8 +103,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             chunk, row = chunk[changed], row[changed]
             yield pa.RecordBatch.from_arrays([pa.array(chunk[_first_in_row(row, chunk)].view(np.int64))], names=["chunk"])
 
-    repeated = rows.mapInArrow(count, "chunk long").groupBy("chunk").count().where("count > 1")
-    flags = docs.sparkSession.sparkContext.broadcast(hash_flags(repeated, "chunk"))
+    repeated = rows.mapInArrow(count, "chunk long").groupBy("chunk").count().where("count > 1").select("chunk").checkpoint()
+    flags = docs.sparkSession.sparkContext.broadcast(hash_flags(repeated, "chunk", repeated.count()))
 
     def find(batches):
         for piece in slices(batches, 1):
