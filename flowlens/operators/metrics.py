@@ -264,12 +264,15 @@ def ntile_scores(df: DataFrame, order: Sequence[Column], groups: int, out: str,
 
 
 def rfm(purchases: DataFrame, client: str, as_of: str) -> DataFrame:
-    """Recency, frequency and monetary value per paying client with quintile scores."""
+    """Recency, frequency and monetary value per paying client with quintile scores.
+
+    Money is summed as decimals, so that equal totals tie whatever order they were paid in.
+    """
     paid = paid_only(purchases)
     base = paid.groupBy(client).agg(
         F.datediff(F.to_date(F.lit(as_of)), F.to_date(F.max("paid_at"))).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("amount").alias("monetary"),
+        F.sum(F.col("amount").cast("decimal(28,6)")).cast("double").alias("monetary"),
     )
     # One row per client; each score step is stored so the next one starts from it.
     base = base.checkpoint()

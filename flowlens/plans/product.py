@@ -352,7 +352,7 @@ FROM client_profiles p LEFT JOIN e USING (client_id) LEFT JOIN b USING (client_i
 
 _RFM_BASE = f"""base AS (
     SELECT client_id, CAST(DATE '{AS_OF}' - CAST(max(paid_at) AS DATE) AS INTEGER) AS recency_days,
-           count(*) AS frequency, sum(amount) AS monetary
+           count(*) AS frequency, CAST(sum(CAST(amount AS DECIMAL(28, 6))) AS DOUBLE) AS monetary
     FROM purchases WHERE {_PAID} AND amount IS NOT NULL GROUP BY client_id
 )"""
 

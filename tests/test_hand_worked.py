@@ -14,7 +14,7 @@ from flowlens.functions.text import word_pairs
 from flowlens.operators import journeys as J
 from flowlens.operators.approx import heavy_hitters
 from flowlens.operators.clauses import collocations
-from flowlens.operators.metrics import funnel, sessions
+from flowlens.operators.metrics import cohort_ltv, funnel, kpi_rollup, rfm, sessions, weekly_retention
 from flowlens.operators.sentiment import embed_with
 from flowlens.plans import labels, streams
 from flowlens.session import fresh_output_path
@@ -120,6 +120,45 @@ def test_visits_end_after_more_than_half_an_hour(spark):
     ]
 
 
+def test_weekly_cohorts(spark):
+    days = [("a", "03-04"), ("a", "03-10"), ("a", "03-18"), ("b", "03-10"), ("b", "03-11"), ("c", "03-11"), ("c", None)]
+    df = spark.createDataFrame(days, "client string, day string").select("client", F.expr("to_timestamp_ntz('2024-' || day || ' 23:00:00')").alias("at"))
+    got = [(f"{r.cohort_week:%m-%d}", *r[1:]) for r in weekly_retention(df, "client", "at").orderBy("cohort_week", "week_offset").collect()]
+    # 4, 11 and 18 March 2024 are Mondays.
+    assert got == [("03-04", 0, 2, 2, 1.0), ("03-04", 1, 1, 2, 0.5), ("03-04", 2, 1, 2, 0.5), ("03-11", 0, 1, 1, 1.0)]
+
+
+def test_scores_of_recency_frequency_and_money(spark):
+    paid = [("a", 1, 0.1), ("a", 2, 0.2), ("b", 2, 0.3), ("c", 9, 5.0), ("d", 5, 1.0), ("e", 5, 2.0), ("f", 31, 0.3), ("f", 31, None)]
+    rows = [(c, day, amount, " Paid") for c, day, amount in paid] + [("g", 30, 9.0, "refunded")]
+    df = spark.createDataFrame(rows, "client string, day int, amount double, status string")
+    df = df.withColumn("paid_at", F.expr("make_timestamp_ntz(2024, 5, day, 12, 0, 0)"))
+    got = [tuple(r) for r in rfm(df, "client", "2024-06-01").orderBy("client").collect()]
+    # Six clients in five groups: the first group has two. 0.1 + 0.2 ties with 0.3, so the client decides.
+    assert got == [
+        ("a", 30, 2, 0.3, 2, 5, 3), ("b", 30, 1, 0.3, 1, 5, 2), ("c", 23, 1, 5.0, 5, 4, 5),
+        ("d", 27, 1, 1.0, 4, 3, 4), ("e", 27, 1, 2.0, 3, 2, 5), ("f", 1, 1, 0.3, 5, 1, 1),
+    ]
+
+
+def test_revenue_per_client_of_a_month(spark):
+    seen = spark.sql("SELECT * FROM VALUES ('a', timestamp_ntz'2023-12-31 23:00:00'), ('b', timestamp_ntz'2023-12-01 00:00:00'), ('c', timestamp_ntz'2024-02-01 00:00:00') AS t(client_id, first_seen)")
+    paid = [("a", "2024-01-01", 4.0, "paid"), ("a", "2024-03-05", 2.0, "PAID"), ("b", "2024-03-01", 1.0, "paid"), ("b", "2024-03-01", 9.0, "refunded"), ("c", "2024-01-31", 5.0, "paid")]
+    df = spark.createDataFrame(paid, "client_id string, day string, amount double, status string").withColumn("paid_at", F.col("day").cast("timestamp_ntz"))
+    got = [tuple(r) for r in cohort_ltv(seen, df).orderBy("cohort_month", "month_offset").collect()]
+    assert got == [("2023-12", 0, 2, 0.0, 0.0, 0.0), ("2023-12", 1, 2, 4.0, 4.0, 2.0), ("2023-12", 2, 2, 0.0, 4.0, 2.0), ("2023-12", 3, 2, 3.0, 7.0, 3.5)]
+
+
+def test_totals_keep_missing_keys_apart(spark):
+    rows = [("x", "web", "a", 1.0), ("x", None, "a", 2.0), ("y", None, "b", float("nan")), ("y", None, "a", None)]
+    df = spark.createDataFrame(rows, "app string, platform string, client string, seconds double")
+    got = {tuple(r) for r in kpi_rollup(df, ["app", "platform"], "client", "seconds").collect()}
+    assert got == {
+        (0, None, None, 4, 2, 3.0), (1, "x", None, 2, 1, 3.0), (1, "y", None, 2, 2, 0.0),
+        (2, "x", "web", 1, 1, 1.0), (2, "x", None, 1, 1, 2.0), (2, "y", None, 2, 2, 0.0),
+    }
+
+
 def test_streamed_sentiment_matches_hand_labels_and_resumes(spark, sf_dir):
     got = streams.stream_comment_sentiment(spark, sf_dir)
     again = streams.stream_comment_sentiment(spark, sf_dir)
