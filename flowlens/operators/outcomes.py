@@ -1,4 +1,4 @@
-"""Outcomes over time and between groups: time to first purchase, adjusted experiments, seasonal forecasts."""
+"""Outcomes over time and between groups: time to first purchase, adjusted experiments, seasonal forecasts, churn."""
 
 from __future__ import annotations
 
@@ -6,12 +6,17 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.metrics import paid_only
 
 BACKTEST_WEEKS = 4
+CHURN_LESSONS = 3  # earlier periods that the churn model learns from
+CHURN_HISTORY = 6  # periods before a date in which it looks at a client's habits
 Z_95 = 1.96
 
 
@@ -124,3 +129,50 @@ def seasonal_forecast(purchases: DataFrame, group: str, horizon: int = 28) -> Da
         })
 
     return daily.groupBy(group).applyInPandas(forecast, schema)
+
+
+def churn_risk(events: DataFrame, client: str, time: str, date: str, days: int = 14) -> DataFrame:
+    """The chance that each client active in the ``days`` before ``date`` has no event in the ``days`` from it on.
+
+    A logistic regression learns from the same question asked at up to ``CHURN_LESSONS`` earlier dates,
+    each ``days`` before the next. It sees on which days a client was active in the ``CHURN_HISTORY``
+    periods before a date. Later events only decide ``churned``. Repeated events and events without a
+    time change nothing. Where nobody left or nobody stayed at the earlier dates, ``risk`` is the
+    smoothed share of those who left.
+    """
+    at = F.lit(date).cast("timestamp_ntz")
+    before = events.where((F.col(time) < at) & (F.col(time) >= at - F.make_dt_interval(F.lit(days * (CHURN_LESSONS + CHURN_HISTORY)))))
+    # One row per client and day from here on, with the number of hours in which the client was active.
+    hour = F.call_function("shiftleft", F.lit(1), F.hour(time))
+    active = before.groupBy(client, F.datediff(at, F.to_date(time)).alias("_day")).agg(F.bit_count(F.bit_or(hour)).alias("_hours")).checkpoint()
+    reach = active.agg(F.max("_day")).first()[0] or 0
+    asked = active.select(client, "_day", "_hours", F.explode(F.sequence(F.lit(0), F.lit(CHURN_LESSONS))).alias("_lesson"))
+    # Days before each date; the day of the date itself is 0 and later ones are negative.
+    asked = asked.withColumn("_ago", F.col("_day") - days * F.col("_lesson")).where(F.col("_ago").between(1 - days, days * CHURN_HISTORY))
+
+    def count(last: int) -> Column:
+        return F.count_if(F.col("_ago").between(1, last))
+
+    watched = F.least(F.lit(reach) - days * F.col("_lesson"), F.lit(days * CHURN_HISTORY))
+    habits = asked.groupBy(client, "_lesson").agg(
+        F.log(F.min(F.when(F.col("_ago") > 0, F.col("_ago")))).alias("_last"),
+        F.log1p(count(days // 2)).alias("_half"),
+        F.log1p(count(days)).alias("_period"),
+        F.log1p(F.sum(F.when(F.col("_ago").between(1, days), F.col("_hours")))).alias("_busy"),
+        F.log(count(days * CHURN_HISTORY) / F.any_value(watched)).alias("_usual"),
+        (F.count_if(F.col("_ago") <= 0) == 0).cast("double").alias("_left"),
+    ).where("_period > 0").checkpoint()
+
+    now = habits.where("_lesson = 0")
+    # An earlier date teaches something only if the events reach back over a whole period before it.
+    lessons = habits.where((F.col("_lesson") > 0) & ((F.col("_lesson") + 1) * days <= reach))
+    known = lessons.agg(F.count(F.lit(1)).alias("clients"), F.coalesce(F.sum("_left"), F.lit(0.0)).alias("left")).first()
+    if 0 < known.left < known.clients:
+        features = VectorAssembler(inputCols=["_last", "_half", "_period", "_busy", "_usual"], outputCol="_features")
+        solver = LogisticRegression(featuresCol="_features", labelCol="_left", probabilityCol="_chance", regParam=1e-3)
+        scored = solver.fit(features.transform(lessons)).transform(features.transform(now))
+        scored = scored.select(client, vector_to_array("_chance")[1].alias("risk"))
+    else:
+        scored = now.select(client, F.lit((known.left + 1) / (known.clients + 2)).alias("risk"))
+    stayed = events.where((F.col(time) >= at) & (F.col(time) < at + F.make_dt_interval(F.lit(days)))).select(client).distinct()
+    return scored.join(stayed.withColumn("_stayed", F.lit(True)), client, "left").select(client, "risk", F.col("_stayed").isNull().alias("churned"))

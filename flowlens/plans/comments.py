@@ -15,6 +15,7 @@ from flowlens.functions import randomness as R
 from flowlens.functions.text import char_ngrams, clean_text, split_clauses
 from flowlens.operators import clauses as CL
 from flowlens.operators import explore, ordering
+from flowlens.operators.topics import text_topics
 from flowlens.plans.common import load
 from flowlens.session import fresh_output_path
 from flowlens.sources import read_csv, write_csv
@@ -163,6 +164,13 @@ def clause_terms_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
     return terms.select("comment_id", "clause_pos", "token_pos", "term")
 
 
+def comment_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main one of ten topics that comments are about, with its leading terms, for every comment with a term."""
+    topics = text_topics(clause_terms_filtered(spark, base_dir), "comment_id")
+    projects = _comments(spark, base_dir).select("comment_id", "project")
+    return projects.join(topics, "comment_id").select("comment_id", "project", "topic", "share", "topic_terms")
+
+
 def ascii_share(text: str) -> float:
     """Share of a text's characters that are ASCII; 0 for empty text."""
     return sum(ch < "\x80" for ch in text) / len(text) if text else 0.0

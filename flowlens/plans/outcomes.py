@@ -1,4 +1,4 @@
-"""Outcome jobs: time to first purchase, adjusted experiments and seasonal revenue forecasts.
+"""Outcome jobs: time to first purchase, adjusted experiments, seasonal revenue forecasts and churn risk.
 
 Each function takes ``(spark, base_dir)``. The ``*_SQL`` constants state the same results in plain SQL
 (DuckDB dialect); tests compare the two.
@@ -12,6 +12,7 @@ from flowlens.operators import outcomes as O
 from flowlens.plans.common import load
 
 FIRST_DAY, LAST_DAY = "2024-03-01", "2024-05-31"  # the days whose purchases are on record
+CHURN_DATE = "2024-05-18"  # the last day whose next two weeks are on record
 
 
 def first_purchase_curve(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def campaign_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.seasonal_forecast(load(spark, base_dir, "purchases"), "campaign")
 
 
+def client_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that each active client goes quiet in the next two weeks, beside whether it did."""
+    return O.churn_risk(load(spark, base_dir, "app_events"), "client_id", "event_time", CHURN_DATE)
+
+
 FIRST_PURCHASE_CURVE_SQL = f"""
 WITH new AS (SELECT * FROM client_profiles WHERE CAST(first_seen AS DATE) BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}'),
 watched AS (

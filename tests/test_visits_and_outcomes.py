@@ -8,8 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators.outcomes import adjusted_test, first_purchase_curve, seasonal_forecast
+from flowlens.operators.outcomes import adjusted_test, churn_risk, first_purchase_curve, seasonal_forecast
 from flowlens.operators.visits import goal_effects, visit_events, visit_patterns
+from flowlens.plans.outcomes import client_churn_risk
 
 PURCHASE = "purchase_id long, client_id string, paid_at timestamp_ntz, amount double, status string, campaign string"
 
@@ -116,3 +117,44 @@ def test_forecast_beats_a_line_on_seasonal_revenue(spark):
         assert r.forecast == pytest.approx(truth, abs=1) and r.lower < r.forecast < r.upper
     few = spark.createDataFrame(days[:41], PURCHASE)
     assert seasonal_forecast(few, "campaign").count() == 0 == seasonal_forecast(few.where(F.lit(False)), "campaign").count()
+
+
+def _daily_events(spark, last_days: dict[str, int], every: dict[str, int], extra=()):
+    """Made-up clients, each active at 9:05 ``every`` so many days until its last day, counted from 1 January."""
+    start = dt.datetime(2024, 1, 1, 9, 5)
+    rows = [(c, start + dt.timedelta(days=d)) for c, last in last_days.items() for d in range(0, last + 1, every[c])]
+    return spark.createDataFrame(rows + list(extra), "client string, at timestamp_ntz")
+
+
+def test_clients_who_come_rarely_are_at_risk(spark):
+    rng = random.Random(3)
+    every = {f"c{i}": 1 if i % 2 else 9 for i in range(80)}
+    # Frequent clients stay to the end; most of the others leave at some time.
+    last_days = {c: 100 if step == 1 else rng.randint(30, 100) for c, step in every.items()}
+    events = _daily_events(spark, last_days, every)
+    got = {r.client: r for r in churn_risk(events, "client", "at", "2024-03-20").collect()}
+    day = 79  # 20 March
+    active = {c for c in every if any(day - 14 <= d < day for d in range(0, last_days[c] + 1, every[c]))}
+    assert set(got) == active
+    for c in active:
+        assert got[c].churned == (not any(day <= d < day + 14 for d in range(0, last_days[c] + 1, every[c])))
+    often, seldom = ([got[c].risk for c in active if every[c] == step] for step in (1, 9))
+    assert 0 <= max(often) < min(seldom) <= 1
+
+    later = events.where("at < '2024-03-20'")
+    again = {r.client: r for r in churn_risk(later.union(later), "client", "at", "2024-03-20").collect()}
+    assert all(again[c].churned and again[c].risk == pytest.approx(got[c].risk) for c in active)
+
+
+def test_churn_risk_without_earlier_periods(spark):
+    none = _daily_events(spark, {}, {})
+    assert churn_risk(none, "client", "at", "2024-03-20").collect() == []
+    two = _daily_events(spark, {}, {}, [("a", dt.datetime(2024, 3, 19, 23, 59)), ("b", dt.datetime(2024, 3, 6)), ("a", dt.datetime(2024, 3, 20)), ("c", dt.datetime(2024, 3, 5, 23)), ("d", None)])
+    assert sorted(map(tuple, churn_risk(two, "client", "at", "2024-03-20").collect())) == [("a", 0.5, False), ("b", 0.5, True)]
+
+
+def test_churn_risk_tells_who_leaves(spark, sf_dir):
+    rows = [(r.risk, r.churned) for r in client_churn_risk(spark, sf_dir).collect()]
+    left, stayed = ([risk for risk, churned in rows if churned is side] for side in (True, False))
+    right = sum((a > b) + (a == b) / 2 for a in left for b in stayed) / (len(left) * len(stayed))
+    assert right >= 0.75
