@@ -10,6 +10,8 @@ passage begins and ends. Overlapping repeated windows together are the whole pas
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +25,7 @@ from flowlens.sources import read_table
 MIN_WORDS = 51
 # The hash at a byte looks back 15 bytes; eight words with a space or a letter of three bytes each cover them.
 _CUTS = ((8, 30), (30, MIN_WORDS))
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,31 +43,39 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Digest of the chunk, digest, row, start and end (bytes within the row) of every window of a slice of texts."""
+def _windows(column: pa.Array) -> tuple[Callable[[np.ndarray, np.ndarray], np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of a slice of texts.
+
+    Returns a function from starts and ends to digests, the digest of every chunk, whether a window has
+    another chunk than the window before, and the row, start and end (bytes within the slice) of the windows.
+    """
     data, offsets = utf8(column)
     start, end = _words(data, offsets) if len(data) else (offsets[:0], offsets[:0])
-    if len(start) < MIN_WORDS:
-        return (np.zeros(0, dtype=np.uint64),) * 2 + (np.zeros(0, dtype=np.int64),) * 3
     # One running sum over the slice gives the digest of any stretch of it.
     forward, back = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * forward[: len(data)], out=total[1:])
+    np.cumsum(_BYTE_VALUES[data] * forward[: len(data)], out=total[1:])
 
     def digests(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mix((total[b] - total[a]) * back[a] + (b - a).astype(np.uint64))
 
+    if len(start) < MIN_WORDS:
+        none = np.zeros(0, dtype=np.int64)
+        return digests, none.astype(np.uint64), none.astype(bool), none, none, none
     # Per word, its smallest hash and, in the lower half of the number, where that is.
     hashes = (gear_hashes(data).astype(np.uint64) << np.uint64(32)) | np.arange(len(data), dtype=np.uint64)
     hashes = np.append(hashes, np.uint64(0))
     least = np.minimum.reduceat(hashes, np.stack([start, end], axis=1).ravel())[::2]
     count = len(start) - MIN_WORDS + 1
-    first, second = (least_nearby(least, stop - begin)[begin : begin + count] & np.uint64(0xFFFFFFFF) for begin, stop in _CUTS)
     row = np.searchsorted(offsets, start, side="right") - 1
     whole = row[:count] == row[MIN_WORDS - 1 :]
-    row, a, b = row[:count][whole], start[:count][whole], end[MIN_WORDS - 1 :][whole]
-    chunks = digests(first[whole].astype(np.int64), second[whole].astype(np.int64))
-    return chunks, digests(a, b), row, a - offsets[row], b - offsets[row]
+    cuts = [(least_nearby(least, stop - begin)[begin : begin + count][whole] & np.uint64(0xFFFFFFFF)).astype(np.int64) for begin, stop in _CUTS]
+    row = row[:count][whole]
+    changed = np.ones(len(row), dtype=bool)
+    changed[1:] = row[1:] != row[:-1]
+    for cut in cuts:
+        changed[1:] |= cut[1:] != cut[:-1]
+    return digests, digests(*[cut[changed] for cut in cuts]), changed, row, start[:count][whole], end[MIN_WORDS - 1 :][whole]
 
 
 def _first_in_row(row: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -97,21 +108,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def count(batches):
         for piece in slices(batches, 1):
-            chunk, _, row, _, _ = _windows(piece.column(1))
-            changed = np.ones(len(chunk), dtype=bool)
-            changed[1:] = (chunk[1:] != chunk[:-1]) | (row[1:] != row[:-1])
-            chunk, row = chunk[changed], row[changed]
-            yield pa.RecordBatch.from_arrays([pa.array(chunk[_first_in_row(row, chunk)].view(np.int64))], names=["chunk"])
+            _, chunk, changed, row, _, _ = _windows(piece.column(1))
+            yield pa.RecordBatch.from_arrays([pa.array(chunk[_first_in_row(row[changed], chunk)].view(np.int64))], names=["chunk"])
 
     repeated = rows.mapInArrow(count, "chunk long").groupBy("chunk").count().where("count > 1").select("chunk").checkpoint()
     flags = docs.sparkSession.sparkContext.broadcast(hash_flags(repeated, "chunk", repeated.count()))
 
     def find(batches):
         for piece in slices(batches, 1):
-            chunk, digest, row, start, end = _windows(piece.column(1))
-            some = flagged(flags.value, chunk)
-            digest, row, start, end = digest[some], row[some], start[some], end[some]
-            at = pa.array(row)
+            digests, chunk, changed, row, start, end = _windows(piece.column(1))
+            some = flagged(flags.value, chunk)[np.cumsum(changed) - 1]
+            row, start, end = row[some], start[some], end[some]
+            digest, at = digests(start, end), pa.array(row)
+            begin = utf8(piece.column(1))[1][row]
+            start, end = start - begin, end - begin
             columns = [piece.column(0).take(at), *map(pa.array, (digest.view(np.int64), start.astype(np.int32), end.astype(np.int32)))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc", "digest", "start", "end"])
 
