@@ -134,6 +134,16 @@ def test_holdout_accuracy(spark, sf_dir, job):
     assert accuracy >= 0.8 and accuracy > majority
 
 
+def test_training_rows_of_one_task_are_bounded(spark):
+    class Recorder:
+        def fit(self, train):
+            return [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+
+    rows = spark.range(35_000).selectExpr("'good view' AS comment", "id % 3 AS label")
+    tasks = S.fit(Recorder(), rows, "comment")
+    assert sum(tasks) == 35_000 and max(tasks) < 12_000
+
+
 def test_embedding_shape_and_equal_texts(spark, sf_dir):
     df = L.clause_embedding(spark, sf_dir)
     clauses = L.CL.clause_table(L.load(spark, sf_dir, "comments")).where("clause IS NOT NULL")
