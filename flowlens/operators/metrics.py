@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import normalized_status, truncate_ntz, week_start
 from flowlens.operators.sequence import dense_index
+from flowlens.operators.spread import tasks_for
 
 
 def unique_events(events: DataFrame, key: str = "event_id") -> DataFrame:
@@ -105,12 +106,14 @@ def sessions(events: DataFrame, client: str, ts: str, key: str, event: str, goal
     Events are ordered by ``ts`` and ``key``; repeated deliveries of a key are exact copies and count
     once, and events without a time are left out. Hours are split into visits on their own, and the
     parts are then joined across hours, so no task needs more than an hour of one client's events and
-    a busy client costs a few rows per hour after that.
+    a busy client costs a few rows per hour after that. The number of tasks follows that of the events.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    tasks = tasks_for(events)
     hour = Window.partitionBy(client, "_hour").orderBy(ts, key)
     timed = events.where(F.col(ts).isNotNull()).select(client, ts, key, event, truncate_ntz(ts, "hour").alias("_hour"))
-    once = timed.withColumn("_before", F.lag(key).over(hour)).where(~F.col("_before").eqNullSafe(F.col(key)))
+    dealt = timed.repartition(tasks, client, "_hour")
+    once = dealt.withColumn("_before", F.lag(key).over(hour)).where(~F.col("_before").eqNullSafe(F.col(key)))
     starts = F.when(F.col(ts) > F.lag(ts).over(hour) + gap, 1).otherwise(0)
     place = F.struct(ts, key)
     parts = (
@@ -122,6 +125,7 @@ def sessions(events: DataFrame, client: str, ts: str, key: str, event: str, goal
             F.min_by(event, place).alias("entry_event"), F.max_by(event, place).alias("exit_event"),
             F.max(F.coalesce(F.col(event) == goal, F.lit(False))).alias("paid"),
         )
+        .repartition(tasks, client)
     )
     in_order = Window.partitionBy(client).orderBy("start_time")
     new_visit = F.when(F.col("start_time") <= F.lag("end_time").over(in_order) + gap, 0).otherwise(1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.randomness import entropy, ngram_repetition
 from flowlens.functions.text import word_pairs
+from flowlens.operators import spread
 from flowlens.operators import journeys as J
 from flowlens.operators.approx import heavy_hitters
 from flowlens.operators.clauses import collocations
@@ -120,6 +121,13 @@ def test_visits_end_after_more_than_half_an_hour(spark):
     ]
 
 
+def test_tasks_of_visits_follow_the_number_of_events(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    df = spark.range(70).selectExpr("id", "'c' || id % 9 AS client", "timestamp_ntz'2024-03-01 00:00:00' + make_dt_interval(0, id) AS at", "'view' AS event")
+    got = sessions(df, "client", "at", "id", "event", "pay")
+    assert got.rdd.getNumPartitions() == 7 and got.count() == 70
+
+
 def test_weekly_cohorts(spark):
     days = [("a", "03-04"), ("a", "03-10"), ("a", "03-18"), ("b", "03-10"), ("b", "03-11"), ("c", "03-11"), ("c", None)]
     df = spark.createDataFrame(days, "client string, day string").select("client", F.expr("to_timestamp_ntz('2024-' || day || ' 23:00:00')").alias("at"))
