@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import truncate_ntz
+from flowlens.operators.spread import tasks_for
+
+LOCAL_EVENTS = 1_000_000  # the rests of visits after a pattern are searched in one task up to this many events
 
 
 def visit_events(
@@ -20,12 +23,15 @@ def visit_events(
     Adds ``visit_no``; ``former``, the event before it in the visit, null for the first; ``last``, whether
     the visit ends with it; and ``reached``, whether the visit had a ``goal`` event before. Repeated
     deliveries of a key count once; events without a time are left out. Events are put in order by client
-    and hour, and the hours of a client are then linked, so no task holds a busy client's history.
+    and hour, and the hours of a client are then linked, so no task holds a busy client's history. The
+    number of tasks follows that of the events.
     """
+    tasks = tasks_for(events)
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     hour = Window.partitionBy(client, "_hour").orderBy(ts, key)
     timed = events.where(F.col(ts).isNotNull()).select(client, ts, key, event, *keep, truncate_ntz(ts, "hour").alias("_hour"))
-    once = timed.withColumn("_same", F.lag(key).over(hour)).where(~F.col("_same").eqNullSafe(F.col(key))).drop("_same")
+    dealt = timed.repartition(tasks, client, "_hour")
+    once = dealt.withColumn("_same", F.lag(key).over(hour)).where(~F.col("_same").eqNullSafe(F.col(key))).drop("_same")
     apart = F.coalesce(F.col(ts) > F.lag(ts).over(hour) + gap, F.lit(True))
     part = Window.partitionBy(client, "_hour", "_part").orderBy(ts, key)
     is_goal = F.coalesce(F.col(event) == goal, F.lit(False)).cast("int")
@@ -38,7 +44,7 @@ def visit_events(
     )
     parts = placed.groupBy(client, "_hour", "_part").agg(
         F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.max_by(event, F.struct(ts, key)).alias("_exit"), F.sum(is_goal).alias("_reached")
-    )
+    ).repartition(tasks, client)
     in_order = Window.partitionBy(client).orderBy("_start")
     goes_on = F.coalesce(F.col("_start") <= F.lag("_end").over(in_order) + gap, F.lit(False))
     linked = parts.withColumn("_goes_on", goes_on).withColumn("visit_no", F.sum((~F.col("_goes_on")).cast("int")).over(in_order))
@@ -49,7 +55,8 @@ def visit_events(
         F.lead(F.lit(True), 1, False).over(visit).alias("_continued"),
         F.coalesce(F.sum("_reached").over(visit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_reached"),
     )
-    return placed.join(linked, [client, "_hour", "_part"]).select(
+    place = [client, "_hour", "_part"]
+    return placed.repartition(tasks, *place).join(linked.repartition(tasks, *place), place).select(
         client, "visit_no", ts, key, event, *keep,
         F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_former")).alias("former"),
         (~F.col("_more") & ~F.col("_continued")).alias("last"),
@@ -98,7 +105,8 @@ def visit_patterns(steps: DataFrame, client: str, order: Sequence[str], event: s
     """Ordered patterns of two or more events, others between them allowed, found in ``least_share`` of all visits.
 
     Repeats of an event directly after one another count once. Sequences are mined by PrefixSpan, which
-    extends each frequent pattern only within the rests of the visits that contain it.
+    extends each frequent pattern only within the rests of the visits that contain it. One task takes all
+    rests of a pattern only if they hold at most ``LOCAL_EVENTS`` events; longer ones are counted where they lie.
     """
     changed = steps.where(~F.col(event).eqNullSafe(F.col("former")))
     names = F.transform(F.array_sort(F.collect_list(F.struct(*order, event))), lambda e: F.array(e[event]))
@@ -108,7 +116,8 @@ def visit_patterns(steps: DataFrame, client: str, order: Sequence[str], event: s
         return steps.sparkSession.createDataFrame([], "pattern string, length int, visits long, share double")
     # The search keeps patterns found in ceil(minSupport * total) visits; half a visit less guards against rounding up.
     least = max(0.0, (np.ceil(round(least_share * total, 6)) - 0.5) / total)
-    found = PrefixSpan(minSupport=float(least), maxPatternLength=2**31 - 1, sequenceCol="sequence").findFrequentSequentialPatterns(sequences)
+    search = PrefixSpan(minSupport=float(least), maxPatternLength=2**31 - 1, maxLocalProjDBSize=LOCAL_EVENTS, sequenceCol="sequence")
+    found = search.findFrequentSequentialPatterns(sequences)
     return found.where(F.size("sequence") > 1).select(
         F.array_join(F.flatten("sequence"), " > ").alias("pattern"), F.size("sequence").alias("length"), F.col("freq").alias("visits"), (F.col("freq") / total).alias("share")
     )

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.operators import spread, visits
 from flowlens.operators.outcomes import adjusted_test, churn_risk, first_purchase_curve, seasonal_forecast
 from flowlens.operators.visits import goal_effects, visit_events, visit_patterns
 from flowlens.plans.outcomes import client_churn_risk
@@ -73,6 +74,16 @@ def test_patterns_match_brute_force(spark):
     assert {r.pattern: tuple(r)[1:] for r in got} == expected and len(expected) > 12
 
 
+def test_long_visits_are_searched_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    steps = _steps(spark, {f"c{i}": [list("abcab")] for i in range(12)}, 5)
+    assert steps.rdd.getNumPartitions() == 8  # 60 events, 20 of them delivered twice
+    together = visit_patterns(steps, "client", ["at", "key"], "event", 0.5).collect()
+    monkeypatch.setattr(visits, "LOCAL_EVENTS", 1)
+    apart = visit_patterns(steps, "client", ["at", "key"], "event", 0.5).collect()
+    assert sorted(apart) == sorted(together) and ("a > b > c > a > b", 5, 12, 1.0) in [tuple(r) for r in apart]
+
+
 def test_purchase_curve_counts_clients_who_have_not_bought(spark):
     day = dt.datetime(2024, 3, 1, 12)
     joined = {"a": 0, "b": 0, "c": 0, "d": 8, "e": 0, "old": -9}
