@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.metrics import paid_only
+from flowlens.operators.spread import tasks_for
 
 BACKTEST_WEEKS = 4
 CHURN_LESSONS = 3  # earlier periods that the churn model learns from
@@ -41,6 +42,18 @@ def first_purchase_curve(profiles: DataFrame, purchases: DataFrame, group: str,
     return left.withColumn("bought_share", 1 - F.product("_stay").over(by_day)).where("buyers > 0").select(group, "day", "at_risk", "buyers", "bought_share")
 
 
+def earlier_events(members: DataFrame, events: DataFrame) -> DataFrame:
+    """Per experiment and client, ``x``, the number of distinct events before the client's ``_start``.
+
+    Copies of an event are dropped first, in as many tasks as the events need. The members of a task are
+    then looked up in memory, one row per client and experiment, so events are never sorted.
+    """
+    dealt = events.select("client_id", "event_id", "event_time").repartition(tasks_for(events), "client_id", "event_id")
+    once = dealt.groupBy("client_id", "event_id").agg(F.min("event_time").alias("_at")).select("client_id", "_at")
+    before = once.join(members.hint("shuffle_hash"), "client_id").where("_at < _start")
+    return before.groupBy("experiment", "client_id").agg(F.count(F.lit(1)).alias("x"))
+
+
 def adjusted_test(assignments: DataFrame, purchases: DataFrame, events: DataFrame) -> DataFrame:
     """Conversion per experiment arm, adjusted for each client's number of events before the experiment (CUPED).
 
@@ -56,8 +69,7 @@ def adjusted_test(assignments: DataFrame, purchases: DataFrame, events: DataFram
         .checkpoint()
     )
     last_paid = paid_only(purchases, amount=None).groupBy("client_id").agg(F.max("paid_at").alias("_last_paid"))
-    before = events.select("client_id", "event_id", "event_time").join(members, "client_id").where("event_time < _start")
-    active = before.groupBy("experiment", "client_id").agg(F.count_distinct("event_id").alias("x"))
+    active = earlier_events(members, events)
     y = F.coalesce(F.col("_last_paid") >= F.col("_start"), F.lit(False)).cast("double")
     results = members.join(last_paid, "client_id", "left").join(active, ["experiment", "client_id"], "left")
     results = results.select("experiment", "arm", y.alias("y"), F.coalesce(F.col("x"), F.lit(0)).cast("double").alias("x")).checkpoint()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators import spread, visits
-from flowlens.operators.outcomes import adjusted_test, churn_risk, first_purchase_curve, seasonal_forecast
+from flowlens.operators.outcomes import adjusted_test, churn_risk, earlier_events, first_purchase_curve, seasonal_forecast
 from flowlens.operators.visits import goal_effects, visit_events, visit_patterns
 from flowlens.plans.outcomes import client_churn_risk
 
@@ -116,6 +117,15 @@ def test_adjusting_keeps_the_effect_and_lowers_the_variance(spark):
     assert treated.adjusted_variance < 0.8 * treated.variance and treated.z_score == control.z_score > 3
 
 
+def test_earlier_events_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    members = spark.sql("SELECT 'x' experiment, 'c' || id client_id, timestamp_ntz'2024-04-02 00:00:00' _start FROM range(3)")
+    events = spark.sql("SELECT id % 60 event_id, 'c' || id % 3 client_id, timestamp_ntz'2024-04-01 00:00:00' + make_dt_interval(0, id % 60) event_time FROM range(90)")
+    got = earlier_events(members, events)  # every other event has a copy, and 24 of 60 happen on the first day
+    assert {(r.client_id, r.x) for r in got.collect()} == {("c0", 8), ("c1", 8), ("c2", 8)}
+    assert re.search(r"hashpartitioning\(client_id#\d+, event_id#\d+L, 9\)", got._jdf.queryExecution().executedPlan().toString())
+
+
 def test_forecast_beats_a_line_on_seasonal_revenue(spark):
     rng, start = random.Random(8), dt.datetime(2024, 1, 1)
     days = [(i, "c", start + dt.timedelta(days=i), 100 + i + 80 * (i % 7 == 5) + rng.random(), "paid", None) for i in range(70)]
