app_journey_links_by_app: drop repeated deliveries where events are sorted

Symptom: The job shuffled all events twice, once by event id to drop repeated deliveries and once to put them in order, and read the first shuffle twice because the range sampler runs its input again.
Evidence: On 3.8 million events 244 MB of shuffle were written and 376 MB read; 609 CPU seconds per GB of input; executor peak 1,437 MB.
Fix: An event sequence can now say that events come in equal copies. Copies sort next to each other in one partition, so they are dropped right after the range shuffle and the shuffle by event id is gone.
Effect: at 1 GB of input CPU 1298 -> 1048 s, shuffle 2.66 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.90 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 470 -> 42 MB; at 6 GB of input CPU 4717 -> 3921 s, shuffle 16.33 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 5.33 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 537 -> 201 MB; with hot keys, at 1 GB of input CPU 1128 -> 1077 s, shuffle 2.58 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.89 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 470 -> 42 MB.

@@ -30,12 +30,16 @@ from flowlens.operators.sequence import in_order, neighbours
 
 @dataclass(frozen=True)
 class EventSequence:
-    """Column roles of an event sequence: key columns, event name, time and unique tiebreak."""
+    """Column roles of an event sequence: key columns, event name, time and unique tiebreak.
+
+    ``copies`` says that an event can come several times as equal rows, which then count once.
+    """
 
     by: tuple[str, ...]
     event: str
     time: str
     tiebreak: str
+    copies: bool = False
 
     @property
     def order(self) -> list[str]:
@@ -59,7 +63,7 @@ def with_previous_event(
 
     The former columns are null on a key's first row.
     """
-    near = neighbours(in_order(df, seq.order, num_partitions), seq.by, [seq.event], [-1], {-1: "_prev"})
+    near = neighbours(in_order(df, seq.order, num_partitions, seq.copies), seq.by, [seq.event], [-1], {-1: "_prev"})
     prev = F.col("_prev")
     return near.select(
         *[c for c in df.columns],
@@ -83,7 +87,7 @@ def collapse_repeats(
     too when its name is non-null. With ``only`` just the runs of that event
     collapse; all other rows with a predecessor stay, null names included.
     """
-    near = neighbours(in_order(df, seq.order, num_partitions), seq.by, [seq.event], [-1], {-1: "_prev"})
+    near = neighbours(in_order(df, seq.order, num_partitions, seq.copies), seq.by, [seq.event], [-1], {-1: "_prev"})
     name = F.col(seq.event)
     prev = F.col("_prev")
     prev_name = prev.getField(seq.event)
@@ -110,7 +114,7 @@ def anchor_context(
     key has no such row). ``ordered`` says that the rows come straight from
     :func:`collapse_repeats`, which leaves them sorted, so they are not sorted again.
     """
-    stored = collapsed.checkpoint() if ordered else in_order(collapsed, seq.order, num_partitions)
+    stored = collapsed.checkpoint() if ordered else in_order(collapsed, seq.order, num_partitions, seq.copies)
     offsets = [*range(-depth, 0), *range(1, depth + 1)]
     fields = [seq.event, seq.time] if with_time else [seq.event]
     return neighbours(stored, seq.by, fields, offsets)

@@ -109,11 +109,19 @@ def group_positions(
     )
 
 
-def in_order(df: DataFrame, order: Sequence[Column | str], num_partitions: int | None = None) -> DataFrame:
-    """The rows sorted over all partitions, which a key of any size can span, and stored."""
+def in_order(
+    df: DataFrame, order: Sequence[Column | str], num_partitions: int | None = None, once: bool = False
+) -> DataFrame:
+    """The rows sorted over all partitions, which a key of any size can span, and stored.
+
+    With ``once``, rows that are equal in the columns named by ``order`` are copies, of which one is
+    kept. Copies meet in one partition anyway, so dropping them takes no shuffle of its own.
+    """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [_as_col(c) for c in order]
-    return df.repartitionByRange(_partitions(df, num_partitions), *keys).sortWithinPartitions(*keys).checkpoint()
+    dealt = df.repartitionByRange(_partitions(df, num_partitions), *keys)
+    rows = dealt.dropDuplicates([*order]) if once else dealt
+    return rows.sortWithinPartitions(*keys).checkpoint()
 
 
 def _borders(rows: DataFrame, back: int, ahead: int) -> dict[int, tuple[pa.Table, pa.Table, pa.Table]]:

@@ -23,7 +23,9 @@ SESSION_GAP_MINUTES = 30
 DEPTH = 3
 LONG_DEPTH = 5
 RUN_LENGTHS = (2, 3, 5)
-APP_SEQUENCE = J.EventSequence(by=("app_name", "client_id"), event="event_name", time="event_time", tiebreak="event_id")
+APP_SEQUENCE = J.EventSequence(
+    by=("app_name", "client_id"), event="event_name", time="event_time", tiebreak="event_id", copies=True
+)
 
 
 def tracker_export_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,7 +134,6 @@ def app_journey_links_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
         load(spark, base_dir, "app_events")
         .select("event_id", "app_name", "client_id", "event_name", "event_time")
         .where(F.col("event_time").isNotNull())
-        .dropDuplicates(["event_id"])
     )
     paths = J.journey_paths(events, APP_SEQUENCE, ANCHOR, DEPTH)
     return J.flow_links(paths, group_by=("app_name",))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.journeys import EventSequence, anchor_paths, anchor_context, collapse_repeats, flow_links
 from flowlens.operators.sequence import dense_index, in_order, neighbours
+from flowlens.plans.journeys import app_journey_links_by_app
 
 
 def _events(spark, n=400, seed=7):
@@ -142,3 +143,23 @@ def test_session_paths_cut_at_the_gap(spark):
     context = anchor_context(collapse_repeats(df, TRACKER), TRACKER, 3, with_time=True)
     got = [(r.clid, list(r.path)) for r in session_paths(context, TRACKER, "boot", 3, 30).collect()]
     assert got == [("kept", ["boot", "a_2", "b_3", "c_4"])]
+
+
+def test_repeated_deliveries_are_dropped_in_the_sorted_partitions(spark, tmp_path, monkeypatch):
+    # Made-up histories; every other event is delivered three times, and one delivery has no time.
+    histories = {("shop", "u1"): ["open", "boot", "a", "a", "b", "c"], ("shop", "u2"): ["boot", "a", "b", "c"], ("blog", "u1"): ["open", "boot", "a", None, "b", "boot", "a", "b", "c"]}
+    events = [(app, client, t, name) for (app, client), names in histories.items() for t, name in enumerate(names)]
+    rows = [(i, *event) for i, event in enumerate(events) for _ in range(1 + 2 * (i % 2))] + [(99, "shop", "u1", None, "boot")]
+    df = spark.createDataFrame(rows, "event_id long, app_name string, client_id string, t int, event_name string")
+    df = df.withColumn("event_time", F.expr("timestamp_ntz'2024-03-01 00:00:00' + make_dt_interval(0, 0, t)"))
+    df.repartition(3).write.parquet(f"{tmp_path}/app_events.parquet")
+    stored, checkpoint = [], type(df).checkpoint
+
+    def noted(table, *args):
+        stored.append(table._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(table, *args)
+
+    monkeypatch.setattr(type(df), "checkpoint", noted)
+    got = {tuple(r) for r in app_journey_links_by_app(spark, str(tmp_path)).collect()}
+    assert got == {(app, *link, 1) for app in ("shop", "blog") for link in (("boot", "a_2"), ("a_2", "b_3"), ("b_3", "c_4"))}
+    assert sum(plan.count("Exchange ") for plan in stored) == 1
