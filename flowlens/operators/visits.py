payment_event_effects: shuffle the events once to place them in visits

Symptom: Placing events in visits shuffled all of them three times: once for their order within an hour, once more for the summary of each hour, and again to join the two.
Evidence: On 3.8 million events 275 MB of shuffle were written and 275 MB read, and the table was scanned three times; 477 CPU seconds per GB of input; at most 134 MB of memory in a task.
Fix: Events are grouped by client and slots of time as long as the gap between visits. A slot never spans two visits, so client and slot are the whole join key and the events stay where they are. Events without a client, which the join drops, go before the shuffle, so both sides of the join read the same one.
Effect: at 1 GB of input CPU 822 -> 506 s, shuffle 2.78 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.45 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 168 -> 152 MB; at 6 GB of input CPU 2808 -> 2104 s, shuffle 16.42 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 755 -> 656 s, shuffle 2.77 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.45 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 168 -> 152 MB.

@@ -9,7 +9,6 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import truncate_ntz
 from flowlens.operators.spread import tasks_for
 
 LOCAL_EVENTS = 1_000_000  # the rests of visits after a pattern are searched in one task up to this many events
@@ -22,41 +21,41 @@ def visit_events(
 
     Adds ``visit_no``; ``former``, the event before it in the visit, null for the first; ``last``, whether
     the visit ends with it; and ``reached``, whether the visit had a ``goal`` event before. Repeated
-    deliveries of a key count once; events without a time are left out. Events are put in order by client
-    and hour, and the hours of a client are then linked, so no task holds a busy client's history. The
-    number of tasks follows that of the events.
+    deliveries of a key count once; events without a client or time are left out. Events are put in order by
+    client and slots of time as long as the gap, so that all events of a slot belong to one visit. The slots of
+    a client are then linked, so no task holds a busy client's history. The number of tasks follows that of the
+    events.
     """
     tasks = tasks_for(events)
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    hour = Window.partitionBy(client, "_hour").orderBy(ts, key)
-    timed = events.where(F.col(ts).isNotNull()).select(client, ts, key, event, *keep, truncate_ntz(ts, "hour").alias("_hour"))
-    dealt = timed.repartition(tasks, client, "_hour")
-    once = dealt.withColumn("_same", F.lag(key).over(hour)).where(~F.col("_same").eqNullSafe(F.col(key))).drop("_same")
-    apart = F.coalesce(F.col(ts) > F.lag(ts).over(hour) + gap, F.lit(True))
-    part = Window.partitionBy(client, "_hour", "_part").orderBy(ts, key)
+    slot = F.window(ts, f"{gap_minutes} minutes")["start"].alias("_slot")
+    timed = events.where(F.col(ts).isNotNull()).select(client, ts, key, event, *keep, slot)
+    # The join below takes no nulls. As they go here, its two sides read the same shuffled events.
+    dealt = timed.where(F.col(client).isNotNull() & F.col("_slot").isNotNull()).repartition(tasks, client, "_slot")
+    within = Window.partitionBy(client, "_slot").orderBy(ts, key)
     is_goal = F.coalesce(F.col(event) == goal, F.lit(False)).cast("int")
-    placed = once.withColumn("_apart", apart.cast("int")).withColumn("_part", F.sum("_apart").over(hour)).select(
+    once = dealt.withColumn("_same", F.lag(key).over(within)).where(~F.col("_same").eqNullSafe(F.col(key))).drop("_same")
+    placed = once.select(
         "*",
-        F.lag(event).over(part).alias("_former"),
-        (F.row_number().over(part) == 1).alias("_first"),
-        F.lead(F.lit(True), 1, False).over(part).alias("_more"),
-        F.coalesce(F.sum(is_goal).over(part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_goals"),
+        F.lag(event).over(within).alias("_former"),
+        (F.row_number().over(within) == 1).alias("_first"),
+        F.lead(F.lit(True), 1, False).over(within).alias("_more"),
+        F.coalesce(F.sum(is_goal).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_goals"),
     )
-    parts = placed.groupBy(client, "_hour", "_part").agg(
-        F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.max_by(event, F.struct(ts, key)).alias("_exit"), F.sum(is_goal).alias("_reached")
+    # Copies of an event change none of these figures.
+    slots = dealt.groupBy(client, "_slot").agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.max_by(event, F.struct(ts, key)).alias("_exit"), F.max(is_goal).alias("_reached")
     ).repartition(tasks, client)
-    in_order = Window.partitionBy(client).orderBy("_start")
-    goes_on = F.coalesce(F.col("_start") <= F.lag("_end").over(in_order) + gap, F.lit(False))
-    linked = parts.withColumn("_goes_on", goes_on).withColumn("visit_no", F.sum((~F.col("_goes_on")).cast("int")).over(in_order))
-    visit = Window.partitionBy(client, "visit_no").orderBy("_start")
+    in_order = Window.partitionBy(client).orderBy("_slot")
+    goes_on = F.coalesce(F.col("_start") <= F.lag("_end").over(in_order) + F.expr(f"INTERVAL {gap_minutes} MINUTES"), F.lit(False))
+    linked = slots.withColumn("_goes_on", goes_on).withColumn("visit_no", F.sum((~F.col("_goes_on")).cast("int")).over(in_order))
+    visit = Window.partitionBy(client, "visit_no").orderBy("_slot")
     linked = linked.select(
-        client, "_hour", "_part", "visit_no",
+        client, "_slot", "visit_no",
         F.lag("_exit").over(visit).alias("_before"),
         F.lead(F.lit(True), 1, False).over(visit).alias("_continued"),
         F.coalesce(F.sum("_reached").over(visit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_reached"),
     )
-    place = [client, "_hour", "_part"]
-    return placed.repartition(tasks, *place).join(linked.repartition(tasks, *place), place).select(
+    return placed.join(linked.repartition(tasks, client, "_slot"), [client, "_slot"]).select(
         client, "visit_no", ts, key, event, *keep,
         F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_former")).alias("former"),
         (~F.col("_more") & ~F.col("_continued")).alias("last"),

@@ -45,6 +45,34 @@ def test_events_know_their_place_in_a_visit(spark):
     assert [tuple(r) for r in got] == expected
 
 
+def test_visits_of_odd_events_take_one_shuffle_of_the_events(spark):
+    # Made-up events at times that meet the gap of 30 minutes exactly or miss it by a microsecond.
+    rng, start, gap = random.Random(5), dt.datetime(1969, 12, 31, 20), dt.timedelta(minutes=30)
+    steps = [dt.timedelta(0), dt.timedelta(minutes=7), gap, gap + dt.timedelta(microseconds=1), dt.timedelta(hours=3)]
+    expected, rows, key = [], [], 0
+    for client in ("x", "y", "z"):
+        at, no, names = start, 1, []
+        for i in range(60):
+            step, name = rng.choice(steps) if i else steps[0], rng.choice(["a", "b", "pay", None])
+            at, key = at + step, key + 1
+            if step > gap:
+                expected[-1][-2], no, names = True, no + 1, []
+            expected.append([client, no, key, name, names[-1] if names else None, i == 59, "pay" in names])
+            names.append(name)
+            rows += [(client, at, key, name)] * rng.choice([1, 1, 3])
+    rows += [(None, start, 900, "a"), ("x", None, 901, "a")]
+    df = spark.createDataFrame(rows, "client string, at timestamp_ntz, key long, event string").repartition(3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = visit_events(df, "client", "at", "key", "event", "pay").drop("at")
+        assert sorted(map(list, got.collect()), key=lambda r: r[2]) == expected
+        plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The events once; then one row for each client and slot, to the client and back.
+    assert len(re.findall(r"\+- Exchange hashpartitioning", plan)) == 3
+
+
 def test_payment_chances_of_a_chain_of_three_events(spark):
     got = {r.event_name: tuple(r)[1:] for r in goal_effects(_steps(spark, VISITS), "event", "pay").collect()}
     # From b every other way pays; from a a third pays, a third ends and a third goes to b. Half of all visits pay.
